@@ -135,4 +135,6 @@ def assign_cells(points: DataFrame, n_points: int, capacity: int = MAX_CELL_POIN
 
 def _by_task(rows: DataFrame, key: str, tasks: int) -> GroupedData:
     """Group so that consecutive keys get tasks of their own, where hashing would double some up and idle others."""
-    return rows.withColumn("slot", F.expr(f"int({key} % {tasks})")).repartitionById(tasks, "slot").groupBy("slot", key)
+    # Fresh column identities let two descendants of one table be grouped side by side.
+    slotted = rows.toDF(*rows.columns).withColumn("slot", F.expr(f"int({key} % {tasks})"))
+    return slotted.repartitionById(tasks, "slot").groupBy("slot", key)

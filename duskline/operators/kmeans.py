@@ -26,7 +26,9 @@ Labeller = Callable[[np.ndarray], np.ndarray]
 
 MAX_ITERATIONS = 300
 MAX_STORED_CENTRES = 1_000
-# A fit stops when recentring lowers its inertia by less than this share: any start, and the best of a final model.
+# A fit stops when recentring lowers its inertia by less than this share: for micro-clusters, for any start, and for
+# the best start of a final model.
+COVERING_GAIN = 0.05
 SCREENING_GAIN = 1e-4
 FINAL_GAIN = 1e-6
 
@@ -69,8 +71,13 @@ class KMeansFit:
         return float(self.sizes @ squared_norms(self.means - self.sites))
 
     def label(self, vectors: np.ndarray) -> np.ndarray:
+        """The cluster of each vector."""
         return _nearest(vectors, self.sites)
 
+    def select(self, clusters: np.ndarray) -> KMeansFit:
+        """The same partition with its clusters in this order, which may leave out empty ones."""
+        return KMeansFit(self.sites[clusters], self.sizes[clusters], self.means[clusters], self.inertia)
+
 
 def fit_kmeans(cloud: PointCloud, problems: Sequence[KMeansProblem], seed: int = SEED) -> list[KMeansFit]:
     """The best fit for each problem."""
@@ -92,6 +99,12 @@ def fit_kmeans(cloud: PointCloud, problems: Sequence[KMeansProblem], seed: int =
     return best
 
 
+def micro_clusters(cloud: PointCloud, count: int, seed: int = SEED) -> KMeansFit:
+    """Up to ``count`` small, roughly converged clusters that cover the points: a bounded stand-in for all of them."""
+    [fit] = fit_kmeans(cloud, [KMeansProblem(count, starts=1, min_gain=COVERING_GAIN)], seed)
+    return fit.select(np.flatnonzero(fit.sizes))
+
+
 def numbered_by_first_record(cloud: PointCloud, fit: KMeansFit) -> KMeansFit:
     """The same partition without empty clusters, numbered from 0 in the order of their smallest ``record_id``."""
 
@@ -101,8 +114,7 @@ def numbered_by_first_record(cloud: PointCloud, fit: KMeansFit) -> KMeansFit:
         return smallest
 
     order = np.argsort(cloud.fold(smallest_ids, np.minimum))
-    order = order[fit.sizes[order] > 0]
-    return KMeansFit(fit.sites[order], fit.sizes[order], fit.means[order], fit.inertia)
+    return fit.select(order[fit.sizes[order] > 0])
 
 
 def with_cluster_and_distance(cloud: PointCloud, fit: KMeansFit) -> DataFrame:

@@ -55,7 +55,7 @@ def projection_stress(spark: SparkSession, data_dir: str) -> DataFrame:
 def mds_embedding(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every incident's place on a map that keeps distances as well as it can. Writes the map's stress."""
     cloud = read_cloud(spark, data_dir)
-    fitted = mds.fit_distance_map(cloud, fit_pca(cloud), *mds.find_landmarks(cloud))
+    fitted = mds.fit_distance_map(cloud)
     report = local_frame(spark, [(fitted.stress, cloud.size)], "stress double, n_points bigint")
     write_parquet(report, f"{output_dir or new_folder(spark, 'mds')}/map_stress")
     return fitted.coordinates
@@ -63,11 +63,7 @@ def mds_embedding(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def lle_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every incident's ``x`` and ``y`` on a map where it stays the same mix of its 15 nearest neighbours."""
-    cloud = read_cloud(spark, data_dir)
-    graph, (landmarks, _) = concurrently(
-        spark, lambda: find_neighbours(cloud.points, NEIGHBOURS + 1), lambda: mds.find_landmarks(cloud)
-    )
-    return lle.fit_local_map(cloud, graph, landmarks).coordinates
+    return lle.fit_local_map(read_cloud(spark, data_dir)).coordinates
 
 
 def knn_graph(spark: SparkSession, data_dir: str) -> DataFrame:
