@@ -110,9 +110,11 @@ def fold(
 ) -> Summary | None:
     """Summarise every batch and merge the summaries, whose size must not depend on the rows; None without rows.
 
-    Tasks merge their own batches. Unless ``partitions`` says that there are only a few tasks, one more stage merges
-    their results, so that at most ``MAX_FETCHED_SUMMARIES`` leave the cluster. Merging follows partition order, which
-    makes floating-point sums repeatable.
+    Tasks merge their own batches. If there are many tasks, one more stage merges their results, so that at most
+    ``MAX_FETCHED_SUMMARIES`` leave the cluster. Merging follows partition order, which makes floating-point sums
+    repeatable. Give ``partitions`` for a frame that ends in a shuffle, since counting them would run it.
+
+    Summaries are pickled, so they should hold only built-in, NumPy and pandas types.
     """
 
     def merged(summaries: Iterable[Summary]) -> Iterator[pa.RecordBatch]:
@@ -128,8 +130,9 @@ def fold(
         return merged(pickle.loads(packed.as_py()) for batch in batches for packed in batch["summary"])
 
     parts = frame.mapInArrow(of_rows, _SUMMARY_SCHEMA)
-    if (partitions or math.inf) > MAX_FETCHED_SUMMARIES:
-        groups = min(MAX_FETCHED_SUMMARIES, math.isqrt(frame.sparkSession.sparkContext.defaultParallelism) + 1)
+    partitions = partitions or frame.rdd.getNumPartitions()
+    if partitions > MAX_FETCHED_SUMMARIES:
+        groups = min(math.isqrt(partitions), MAX_FETCHED_SUMMARIES)
         gathered = parts.repartitionById(groups, F.col("part")).sortWithinPartitions("part")
         parts = gathered.mapInArrow(of_summaries, _SUMMARY_SCHEMA)
     summaries = [pickle.loads(row.summary) for row in parts.collect()]

@@ -14,6 +14,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+LONG_SQL_CHARS = 1_500
+
 
 def quoted(name: str) -> str:
     """A column name as an identifier, whatever characters it holds."""
@@ -36,6 +38,16 @@ def array(items: Iterable[str]) -> str:
     return f"array({', '.join(items)})"
 
 
+def doubles(items: Iterable[str]) -> str:
+    """An array of doubles, for a projection, that stays fast however many or long its expressions are.
+
+    Whole-stage code generation puts them all in one method, and the JVM does not compile a method over 8,000 bytes.
+    Appending an empty higher-order call takes the projection out of the fused stage, so Spark splits it into small ones.
+    """
+    values = f"CAST({array(items)} AS array<double>)"
+    return values if len(values) < LONG_SQL_CHARS else f"concat({values}, filter(array(0D), unused -> false))"
+
+
 def is_finite(value: str) -> str:
     """True for an ordinary number, false for NaN (which Spark sorts above infinity) and infinities, null for null."""
     return f"abs({value}) < double('inf')"

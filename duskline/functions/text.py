@@ -24,7 +24,9 @@ _MONTH_DAY_YEAR = r"^ *(\d+)/(\d+)/(\d+)"
 
 def strip(text: Column) -> Column:
     """Trim all Unicode white space, where Spark's ``trim`` removes only plain spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # Trimming a set of characters is slow, and most values start and end in a printable ASCII one.
+    first, last = F.ascii(text), F.ascii(F.substring(text, -1, 1))
+    return F.when(first.between(33, 126) & last.between(33, 126), text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def to_number(text: Column) -> Column:

@@ -128,7 +128,7 @@ def coverage_bucket(recorded: Column) -> Column:
 def feature_race(recorded: Column) -> Column:
     """A race in upper case with known synonyms merged. Other spellings stay, and the text ``NaN`` becomes null."""
     spelling = F.upper(strip(recorded))
-    return F.when(spelling != "NAN", F.coalesce(_category_of(spelling, FEATURE_SPELLINGS), spelling))
+    return F.nullif(F.coalesce(_category_of(spelling, FEATURE_SPELLINGS), spelling), F.lit("NAN"))
 
 
 def force_severity(force_code: Column) -> Column:

@@ -9,7 +9,10 @@ import numpy as np
 
 from duskline.arrays import squared_distances, squared_norms
 
-LEAF_POINTS = 192
+LEAF_POINTS = 256
+QUERIES_PER_STEP = 4_096
+# Quick tests widen a radius by this share, far more than their rounding, and exact distances then decide.
+TOLERANCE = 1e-9
 
 
 @dataclass(frozen=True)
@@ -70,12 +73,20 @@ class BoxTree:
         return self.node_members(self.n_leaves + leaf)
 
     def locate(self, vectors: np.ndarray) -> np.ndarray:
-        """The leaf that the splits lead each vector to."""
-        placed, rows, nodes = self.place(vectors), np.arange(len(vectors)), np.ones(len(vectors), int)
+        """The leaf that the splits lead each vector to.
+
+        Sums run in a fixed order instead of through BLAS, so a vector on a split goes the same way on every machine.
+        """
+        centred, nodes = (vectors - self.origin).T.copy(), np.ones(len(vectors), int)
         for _ in range(self.n_leaves.bit_length() - 1):
-            nodes = 2 * nodes + (placed[rows, self.split_axes[nodes]] >= self.split_values[nodes])
+            along_split = sum(centred * self.axes[:, self.split_axes[nodes]])
+            nodes = 2 * nodes + (along_split >= self.split_values[nodes])
         return nodes - self.n_leaves
 
+    def in_steps(self, vectors: np.ndarray) -> list[np.ndarray]:
+        """The positions of the vectors in groups that lie close together and are small enough to search at once."""
+        return np.array_split(np.argsort(self.locate(vectors), kind="stable"), len(vectors) // QUERIES_PER_STEP + 1)
+
     def near(
         self, vectors: np.ndarray, radii: np.ndarray, screen: Callable[[int, np.ndarray], np.ndarray] | None = None
     ) -> Iterator[tuple[int, np.ndarray]]:
@@ -85,22 +96,26 @@ class BoxTree:
         are still worth testing against it.
         """
         placed = self.place(vectors)
-        slack = 1e-12 * np.sqrt(squared_norms(placed))
-        pending = [(1, np.arange(len(vectors)))]
+        slack, pending = placing_error(placed), [(1, np.arange(len(vectors)))]
         while pending:
             node, rows = pending.pop()
             rows = screen(node, rows) if screen else rows
             gaps = box_distances(placed[rows], self.low[node], self.high[node])
-            rows = rows[gaps <= radii[rows] * (1 + 1e-9) + slack[rows]]
+            rows = rows[gaps <= radii[rows] * (1 + TOLERANCE) + slack[rows]]
             if len(rows) and node >= self.n_leaves:
                 yield node - self.n_leaves, rows
             elif len(rows):
                 pending += [(2 * node + 1, rows), (2 * node, rows)]
 
 
+def placing_error(placed: np.ndarray) -> np.ndarray:
+    """A generous bound on how far rounding in ``place`` has moved each vector."""
+    return 1e-12 * np.sqrt(squared_norms(placed))
+
+
 def box_distances(placed: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
     """The distance from points to boxes; 0 inside."""
-    return np.sqrt(squared_norms(np.maximum(np.maximum(low - placed, placed - high), 0)))
+    return np.sqrt(squared_norms(placed - np.minimum(np.maximum(placed, low), high)))
 
 
 def screening_distances(queries: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -14,18 +14,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from duskline.arrays import arrow_schema, fold, to_matrix, to_table
-from duskline.frames import broadcast_if_small, local_frame, lookup_side
+from duskline.frames import lookup_side
 from duskline.functions.statistics import SEED, uniform_draw
 from duskline.operators.box_tree import BoxTree
-from duskline.session import checkpoint
 
 MIN_CELL_POINTS = 1_024
 MAX_CELL_POINTS = 250_000
 MAX_LEAVES = 16_384
 SAMPLE_POINTS_PER_LEAF = 64
 MIN_SAMPLE_POINTS = 4_096
+HEADROOM = 1.25
 VISITORS_PER_RESIDENT = 4
 
 PairWork = Callable[[pa.Table, pa.Table], Iterable[pa.RecordBatch]]
@@ -49,8 +50,20 @@ class Cells:
         return int(self.first_cells[-1])
 
     def leaf_of(self, cells: np.ndarray) -> np.ndarray:
+        """The leaf that each cell belongs to."""
         return np.searchsorted(self.first_cells, cells, side="right") - 1
 
+    def assign(self, points: DataFrame) -> DataFrame:
+        """Add its ``cell`` to each of the points that the cells were planned for."""
+
+        @F.arrow_udf(IntegerType())
+        def cell_of(features: pa.Array, id_hashes: pa.Array) -> pa.Array:
+            leaves = self.tree.locate(to_matrix(features))
+            first, end = self.first_cells[leaves], self.first_cells[leaves + 1]
+            return pa.array(first + id_hashes.to_numpy() % (end - first), pa.int32())
+
+        return points.withColumn("cell", cell_of("features", F.hash("record_id")))
+
     def in_each(self, residents: DataFrame, work: Callable[[pa.Table], Iterable], schema: str) -> DataFrame:
         """Run ``work`` on the rows of each cell; it yields batches of ``schema``."""
         result = arrow_schema(schema)
@@ -99,38 +112,33 @@ class Cells:
         return self.side_by_side(hosts, visitors.join(lanes, "cell").withColumn("lane", own_lane), work, schema, "lane")
 
 
-def assign_cells(points: DataFrame, n_points: int, capacity: int = MAX_CELL_POINTS) -> tuple[DataFrame, Cells]:
-    """Add a ``cell`` to each of ``n_points`` points, aiming at one cell per core until cells reach their ``capacity``.
+def plan_cells(points: DataFrame, n_points: int, capacity: int = MAX_CELL_POINTS) -> Cells:
+    """Cells for ``n_points`` points: about one per core, and more once they would exceed their ``capacity``.
 
     A sample decides where space is cut; the boxes and sizes of the leaves are then measured on all points.
     """
     busy_cores = min(points.sparkSession.sparkContext.defaultParallelism, n_points // MIN_CELL_POINTS)
-    n_leaves = min(1 << (max(busy_cores, math.ceil(1.25 * n_points / capacity), 1) - 1).bit_length(), MAX_LEAVES)
+    wanted = max(busy_cores, math.ceil(HEADROOM * n_points / capacity))
+    n_leaves = min(2 ** math.ceil(math.log2(wanted)), MAX_LEAVES)
     share = max(SAMPLE_POINTS_PER_LEAF * n_leaves, MIN_SAMPLE_POINTS) / n_points
     sample = points.where(F.expr(uniform_draw(SEED, "record_id")) < share).toArrow().sort_by("record_id")
     fitted = BoxTree.fit(to_matrix(sample["features"]), max(sample.num_rows // n_leaves, 1))
     tree = replace(fitted, order=fitted.order[:0])
 
-    @F.arrow_udf("int")
-    def leaf_of(features: pa.Array) -> pa.Array:
-        return pa.array(tree.locate(to_matrix(features)), pa.int32())
-
     def measure(batch: pa.RecordBatch) -> tuple:
-        leaves, placed = batch["leaf"].to_numpy(), tree.place(to_matrix(batch["features"]))
+        vectors = to_matrix(batch["features"])
+        leaves, placed = tree.locate(vectors), tree.place(vectors)
         low, high = (np.full((tree.n_leaves, placed.shape[1]), edge) for edge in (np.inf, -np.inf))
         np.minimum.at(low, leaves, placed)
         np.maximum.at(high, leaves, placed)
         return np.bincount(leaves, minlength=tree.n_leaves), low, high
 
-    # The checkpoint makes a point on a split stay in the leaf whose box was measured around it.
-    located = checkpoint(points.withColumn("leaf", leaf_of("features")))
-    sizes, low, high = fold(located, measure, lambda a, b: (a[0] + b[0], np.minimum(a[1], b[1]), np.maximum(a[2], b[2])))
-    shards = -(-sizes // capacity)
-    cells = Cells(tree.with_boxes(low, high), np.append(0, shards.cumsum()), n_points, capacity)
-    layout = zip(range(tree.n_leaves), cells.first_cells.tolist(), shards.tolist())
-    leaves = broadcast_if_small(local_frame(points.sparkSession, layout, "leaf int, first int, shards int"), len(shards))
-    placed = located.join(leaves, "leaf").withColumn("cell", F.expr("first + pmod(hash(record_id), shards)"))
-    return placed.drop("leaf", "first", "shards"), cells
+    def merge(left: tuple, right: tuple) -> tuple:
+        return left[0] + right[0], np.minimum(left[1], right[1]), np.maximum(left[2], right[2])
+
+    sizes, low, high = fold(points.select("features"), measure, merge)
+    first_cells = np.append(0, np.ceil(sizes / capacity).astype(int).cumsum())
+    return Cells(tree.with_boxes(low, high), first_cells, n_points, capacity)
 
 
 def _by_task(rows: DataFrame, key: str, tasks: int) -> GroupedData:

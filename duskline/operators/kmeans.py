@@ -15,10 +15,11 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duskline.arrays import hashed_uniform, map_in_tasks, paired_distances, squared_distances, squared_norms
+from duskline.arrays import map_in_tasks, paired_distances, squared_distances, squared_norms
 from duskline.frames import collect_bounded, local_frame, with_evaluated
+from duskline.functions import sql
 from duskline.functions.statistics import SEED
-from duskline.functions.vectors import is_point, nearest_centre
+from duskline.functions.vectors import is_point, squared_distance
 from duskline.operators.points import Block, PointCloud
 
 Centres = Mapping[int, Sequence[float]]
@@ -150,9 +151,11 @@ def assign_to_centres(vectors: DataFrame, centres: Centres) -> DataFrame:
 
     Works on streams too.
     """
-    dims = len(next(iter(centres.values())))
-    found = with_evaluated(vectors, _nearest=F.when(is_point(dims), nearest_centre(centres)))
-    return found.selectExpr("* EXCEPT (_nearest)", "_nearest.cluster", "sqrt(_nearest.squared_distance) AS distance")
+    ids = sorted(centres)
+    measured = vectors.withColumn("_squares", F.expr(sql.doubles(squared_distance(centres[i]) for i in ids)))
+    lowest = F.when(is_point(len(centres[ids[0]])), F.array_min("_squares"))
+    cluster = F.element_at(F.expr(sql.array(map(sql.literal, ids))), F.array_position("_squares", lowest).cast("int"))
+    return with_evaluated(measured, cluster=cluster, distance=F.sqrt(lowest)).drop("_squares")
 
 
 def read_centres(table: DataFrame) -> Centres:

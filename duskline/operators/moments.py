@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from duskline.arrays import fold, to_matrix
@@ -27,14 +26,49 @@ class ColumnMoments:
 
 @dataclass(frozen=True)
 class VectorMoments:
-    """The count, mean, summed outer products of deviations, and range of a set of vectors."""
+    """Of a set of vectors: the count, the mean, the summed outer products and cubes of deviations, and the range."""
 
     count: int
     mean: np.ndarray
     scatter: np.ndarray
+    cubes: np.ndarray
     low: np.ndarray
     high: np.ndarray
 
+    @classmethod
+    def of(cls, matrix: np.ndarray) -> VectorMoments:
+        """The moments of a matrix's rows."""
+        low, high = matrix.min(axis=0), matrix.max(axis=0)
+        mean = matrix.mean(axis=0).clip(low, high)
+        offsets = matrix - mean
+        cubes = np.einsum("ni,ni->i", offsets * offsets, offsets)
+        return cls(len(matrix), mean, offsets.T @ offsets, cubes, low, high)
+
+    def merge(self, other: VectorMoments) -> VectorMoments:
+        """The moments of both sets together (Pébay, 2008). Unlike sums of powers, this is precise at any offset."""
+        count, step = self.count + other.count, other.mean - self.mean
+        ours, theirs = self.count / count, other.count / count
+        imbalance = ours * other.scatter.diagonal() - theirs * self.scatter.diagonal()
+        return VectorMoments(
+            count,
+            self.mean + theirs * step,
+            self.scatter + other.scatter + self.count * theirs * np.outer(step, step),
+            self.cubes + other.cubes + self.count * theirs * (ours - theirs) * step**3 + 3 * step * imbalance,
+            np.minimum(self.low, other.low),
+            np.maximum(self.high, other.high),
+        )
+
+    def take(self, kept: Sequence[int]) -> VectorMoments:
+        """The moments of some of the features."""
+        scatter = self.scatter[np.ix_(kept, kept)]
+        return VectorMoments(self.count, self.mean[kept], scatter, self.cubes[kept], self.low[kept], self.high[kept])
+
+    @property
+    def skews(self) -> np.ndarray:
+        """Bias-corrected skews; NaN for a constant or fewer than three vectors."""
+        n = self.count if self.count > 2 else np.nan
+        return self.cubes / np.where(self.variances > 0, self.variances, np.nan) ** 1.5 * np.sqrt(1 - 1 / n) / (n - 2)
+
     @property
     def variances(self) -> np.ndarray:
         """Population variances; exactly 0 for a constant."""
@@ -55,25 +89,13 @@ def column_moments(records: DataFrame, values: Mapping[str, str]) -> dict[str, C
     return {name: found.get(i, ColumnMoments()) for i, name in enumerate(values)}
 
 
-def vector_moments(vectors: DataFrame, dims: int) -> VectorMoments:
-    """The moments of ``features``, an array of ``dims`` finite numbers.
-
-    Each batch is centred on its own mean and batches are merged pairwise (Chan, Golub and LeVeque, 1979), so a large
-    offset in the data costs no precision.
-    """
-
-    def summarise(batch: pa.RecordBatch) -> tuple:
-        matrix = to_matrix(batch["features"])
-        low, high = matrix.min(axis=0), matrix.max(axis=0)
-        mean = matrix.mean(axis=0).clip(low, high)
-        deviations = matrix - mean
-        return len(matrix), mean, deviations.T @ deviations, low, high
-
-    def merge(left: tuple, right: tuple) -> tuple:
-        (n_left, n_right), (mean_left, mean_right), scatters, lows, highs = zip(left, right, strict=True)
-        share, step = n_right / (n_left + n_right), mean_right - mean_left
-        scatter = sum(scatters) + n_left * share * np.outer(step, step)
-        return n_left + n_right, mean_left + share * step, scatter, np.minimum(*lows), np.maximum(*highs)
-
-    nothing = (0, np.zeros(dims), np.zeros((dims, dims)), np.zeros(dims), np.zeros(dims))
-    return VectorMoments(*(fold(vectors.select("features"), summarise, merge) or nothing))
+def vector_moments(
+    vectors: DataFrame, dims: int, derive: Callable[[np.ndarray], np.ndarray] = np.asarray
+) -> VectorMoments:
+    """The moments of ``features``, an array of ``dims`` finite numbers, or of what ``derive`` makes of their matrix."""
+    found = fold(
+        vectors.select("features"),
+        lambda batch: vars(VectorMoments.of(derive(to_matrix(batch["features"])))),
+        lambda left, right: vars(VectorMoments(**left).merge(VectorMoments(**right))),
+    )
+    return VectorMoments(**found) if found else replace(VectorMoments.of(derive(np.zeros((1, dims)))), count=0)

@@ -96,8 +96,8 @@ def finite_series(frame: DataFrame, values: Sequence[str]) -> DataFrame:
 
     Aggregating this long form generates the same small code for three columns as for three hundred.
     """
-    doubles = f"CAST({sql.array(values)} AS array<double>)"
-    return frame.selectExpr(f"posexplode_outer({doubles}) AS (series, value)").where(sql.is_finite("value"))
+    rows = frame.selectExpr(f"{sql.doubles(values)} AS all_values")
+    return rows.selectExpr("posexplode_outer(all_values) AS (series, value)").where(sql.is_finite("value"))
 
 
 def _narrow(

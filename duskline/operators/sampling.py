@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from duskline.frames import lookup_side
 from duskline.functions import sql
 from duskline.functions.statistics import SEED, uniform_draw
+from duskline.session import checkpoint
 
 BOOTSTRAP_ROUNDS = 10
 BOOTSTRAP_SHARE = 0.8
@@ -49,7 +50,7 @@ def sample_per_group(rows: DataFrame, groups: Sequence[str], size: int, seed: in
     contenders = copies.selectExpr("*", f"explode(sequence(0, least(_copies, {size}) - 1)) AS _copy")
     gap = F.expr(f"-ln({uniform_draw(seed, '_copy', *columns)}) / (_copies - _copy)")
     draws = contenders.withColumn("_draw", F.sum(gap).over(Window.partitionBy(*columns).orderBy("_copy")))
-    return _lowest_draws(draws, groups, columns, size).select(*columns)
+    return _lowest_draws(checkpoint(draws), groups, columns, size).select(*columns)
 
 
 def _lowest_draws(draws: DataFrame, groups: Sequence[str], tie_break: Sequence[str], size: int) -> DataFrame:

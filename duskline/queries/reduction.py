@@ -41,7 +41,7 @@ def pca_project(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every incident's score on each of the components that hold 95% of the variance."""
     cloud = read_cloud(spark, data_dir)
     pca = fit_pca(cloud)
-    scores = cloud.points.select("record_id", F.posexplode_outer(pca.scores(pca.n_kept)))
+    scores = cloud.points.withColumn("scores", pca.scores(pca.n_kept)).select("record_id", F.posexplode_outer("scores"))
     return scores.selectExpr("record_id", "pos + 1 AS component", "col AS score")
 
 

@@ -15,7 +15,7 @@ CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
 
 def write_parquet(frame: DataFrame, path: str) -> DataFrame:
     """Write a table and return it as read from there, so later steps don't compute it again."""
-    frame.write.parquet(path)
+    (frame.coalesce(1) if frame.isLocal() else frame).write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
