@@ -5,7 +5,9 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Sequence
+from typing import get_args
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from duskline.plans.report import ReportInputs, write_report
 from duskline.plans.runs import summarise_saved_run
 from duskline.plans.study import run_study
 from duskline.session import build_session
+from duskline.sources.csv_records import AliasPolicy
 from duskline.sources.files import read_delivery
 
 
@@ -26,12 +29,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("duskline").setLevel(logging.INFO)
     try:
         options.job(build_session(), options).show(50, truncate=False)
-    except (FileExistsError, FileNotFoundError, ValueError) as problem:
+    except (AnalysisException, FileNotFoundError, ValueError) as problem:
         parser.exit(1, f"duskline: {problem}\n")
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="duskline", description="Audit, cluster and report on police incident records.")
+    parser = argparse.ArgumentParser("duskline", description="Audit, cluster and report on police incident records.")
     jobs = parser.add_subparsers(required=True)
     folders = argparse.ArgumentParser(add_help=False)
     folders.add_argument("--data-dir", required=True, help="the folder to read")
@@ -43,10 +46,12 @@ def _parser() -> argparse.ArgumentParser:
     study.set_defaults(job=_study)
 
     load = jobs.add_parser("load", parents=[folders], help="combine raw CSV files into one typed incident table")
-    load.add_argument("--alias-rows", choices=["detect", "always", "never"], default="detect", help="when to drop a file's first record")
+    policies = get_args(AliasPolicy)
+    load.add_argument("--alias-rows", choices=policies, default="detect", help="when to drop a file's first record")
     load.set_defaults(job=_load)
 
-    jobs.add_parser("report", parents=[folders], help="write the disparity tables from the standard tables").set_defaults(job=_report)
+    report = jobs.add_parser("report", parents=[folders], help="write the disparity tables from the standard tables")
+    report.set_defaults(job=_report)
 
     clusters = jobs.add_parser("clusters", help="describe the clusters of a saved run without recomputing it")
     clusters.add_argument("--run-dir", required=True, help="the 'run' folder of a study")

@@ -60,14 +60,14 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame.repartition(cores) if frame.rdd.getNumPartitions() < cores else frame
 
 
-def with_evaluated(frame: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns so that each is computed once per row.
+def with_evaluated(frame: DataFrame, **columns: str) -> DataFrame:
+    """Add costly SQL expressions as columns, so that each is computed once per row.
 
     After ``withColumn``, Spark copies the expression into every later filter that mentions the column. It does not
     push filters through a generator.
     """
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return frame.select("*", F.inline_outer(F.array(values)))
+    values = ", ".join(f"{expression} AS {name}" for name, expression in columns.items())
+    return frame.selectExpr("*", f"inline_outer(array(struct({values})))")
 
 
 def with_group_totals(frame: DataFrame, key: str, totals: Sequence[Column], salt_by: str) -> DataFrame:

@@ -1 +1,5 @@
-"""Column expressions: reading recorded text, vocabularies, solar time, distances and probabilities."""
+"""Expressions for recorded text, vocabularies, solar time, distances and probabilities.
+
+Each takes and returns Spark SQL text, ready for ``selectExpr``, ``where`` or ``F.expr``. A whole expression then costs
+one call into the JVM, where the Column API makes several per operator, which takes seconds on a wide table.
+"""

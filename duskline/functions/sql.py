@@ -1,8 +1,4 @@
-"""Pieces of Spark SQL text.
-
-Operators that build an expression for each of a hundred columns write SQL text: that is one call into the JVM per
-column, where the Column API makes one per operator.
-"""
+"""The basic pieces of Spark SQL text: names, literals and arrays."""
 
 from __future__ import annotations
 
@@ -38,11 +34,16 @@ def array(items: Iterable[str]) -> str:
     return f"array({', '.join(items)})"
 
 
+def strings(values: Iterable[str | None]) -> str:
+    """An array of the given texts, possibly none."""
+    return f"CAST({array(map(literal, values))} AS array<string>)"
+
+
 def doubles(items: Iterable[str]) -> str:
     """An array of doubles, for a projection, that stays fast however many or long its expressions are.
 
     Whole-stage code generation puts them all in one method, and the JVM does not compile a method over 8,000 bytes.
-    Appending an empty higher-order call takes the projection out of the fused stage, so Spark splits it into small ones.
+    Appending an empty higher-order call takes the projection out of the fused stage, and Spark then splits it up.
     """
     values = f"CAST({array(items)} AS array<double>)"
     return values if len(values) < LONG_SQL_CHARS else f"concat({values}, filter(array(0D), unused -> false))"

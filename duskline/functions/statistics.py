@@ -1,4 +1,4 @@
-"""Tail probabilities, rounding and repeatable random draws, as SQL text over SQL operands."""
+"""Tail probabilities, rounding and repeatable random draws."""
 
 from __future__ import annotations
 
@@ -31,7 +31,8 @@ def student_t_two_sided(t: str, degrees: str) -> str:
     angle = f"atan(abs({t}) / sqrt({degrees}))"
     powers = f"filter(sequence({degrees}, 0), i -> i BETWEEN 2 AND ({degrees}) - 2 AND (({degrees}) - i) % 2 = 0)"
     series = f"sin({angle}) * aggregate({powers}, 1D, (rest, i) -> 1 + rest * pow(cos({angle}), 2) * (i - 1) / i)"
-    return f"abs(1 - if(({degrees}) % 2 = 0, {series}, 2 / pi() * ({angle} + if({degrees} > 1, cos({angle}) * {series}, 0))))"
+    for_odd_degrees = f"2 / pi() * ({angle} + if({degrees} > 1, cos({angle}) * {series}, 0))"
+    return f"abs(1 - if(({degrees}) % 2 = 0, {series}, {for_odd_degrees}))"
 
 
 def sample_skew(value: str) -> str:
@@ -40,6 +41,11 @@ def sample_skew(value: str) -> str:
     return f"if({n} > 2 AND min({value}) < max({value}), skewness({value}) * sqrt({n} * ({n} - 1)) / ({n} - 2), NULL)"
 
 
+def most_frequent(value: str, count: str) -> str:
+    """Aggregate: the value with the highest count; the smallest of them on a tie."""
+    return f"min(struct(-{count}, {value} AS value)).value"
+
+
 def uniform_draw(seed: int, *keys: str) -> str:
     """A number strictly between 0 and 1 that depends only on the seed and the keys, so a retried task repeats it."""
     return f"((shiftrightunsigned(xxhash64({int(seed)}L, {', '.join(keys)}), 12) + 0.5D) / {2**52}D)"

@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from duskline.functions.sql import is_finite, literal
 
 # The characters with the Unicode White_Space property.
 WHITE_SPACE = (
@@ -22,30 +19,30 @@ SHORT_YEAR_DATE = r"^ *\d\d?/\d\d?/\d\d" + _OPTIONAL_TIME
 _MONTH_DAY_YEAR = r"^ *(\d+)/(\d+)/(\d+)"
 
 
-def strip(text: Column) -> Column:
+def strip(text: str) -> str:
     """Trim all Unicode white space, where Spark's ``trim`` removes only plain spaces."""
     # Trimming a set of characters is slow, and most values start and end in a printable ASCII one.
-    first, last = F.ascii(text), F.ascii(F.substring(text, -1, 1))
-    return F.when(first.between(33, 126) & last.between(33, 126), text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
+    is_tight = f"ascii({text}) BETWEEN 33 AND 126 AND ascii(substr({text}, -1)) BETWEEN 33 AND 126"
+    return f"if({is_tight}, {text}, btrim({text}, {literal(WHITE_SPACE)}))"
 
 
-def to_number(text: Column) -> Column:
-    """A plain decimal number as a double. ``NaN``, ``inf``, ``20-29`` and values too large for a double are not one."""
-    value = F.when(text.rlike(NUMBER), text.try_cast("double"))
-    could_overflow = text.contains("e") | text.contains("E") | (F.octet_length(text) > 308)
-    return F.when(could_overflow & (F.abs(value) == math.inf), None).otherwise(value)
+def to_number(text: str) -> str:
+    """A plain decimal number as a double. ``NaN``, ``inf``, ``20-29`` and what overflows a double are not one."""
+    could_overflow = f"contains({text}, 'e') OR contains({text}, 'E') OR octet_length({text}) > 308"
+    value = f"try_cast({text} AS double)"
+    return f"if({text} RLIKE {literal(NUMBER)} AND (NOT ({could_overflow}) OR {is_finite(value)}), {value}, NULL)"
 
 
-def to_local_time(text: Column) -> Column:
-    """``yyyy-MM-dd``, ``M/d/yyyy`` or ``M/d/yy`` (20yy), with an optional ``H:mm[:ss]``, as a timestamp without zone."""
-    year_first = (
-        F.when(text.rlike(YEAR_FIRST_DATE), text)
-        .when(text.rlike(MONTH_FIRST_DATE), F.regexp_replace(text, _MONTH_DAY_YEAR, "$3-$1-$2"))
-        .when(text.rlike(SHORT_YEAR_DATE), F.regexp_replace(text, _MONTH_DAY_YEAR, "20$3-$1-$2"))
-    )
-    return year_first.try_cast("timestamp_ntz")
+def to_local_time(text: str) -> str:
+    """``yyyy-MM-dd``, ``M/d/yyyy`` or ``M/d/yy`` (20yy), with an optional ``H:mm[:ss]``, as a time without zone."""
+    parts = literal(_MONTH_DAY_YEAR)
+    return f"""try_cast(
+        CASE WHEN {text} RLIKE {literal(YEAR_FIRST_DATE)} THEN {text}
+             WHEN {text} RLIKE {literal(MONTH_FIRST_DATE)} THEN regexp_replace({text}, {parts}, '$3-$1-$2')
+             WHEN {text} RLIKE {literal(SHORT_YEAR_DATE)} THEN regexp_replace({text}, {parts}, '20$3-$1-$2')
+        END AS timestamp_ntz)"""
 
 
-def base_name(path: Column) -> Column:
+def base_name(path: str) -> str:
     """The part of a path after its last ``/``."""
-    return F.substring_index(path, "/", -1)
+    return f"substring_index({path}, '/', -1)"

@@ -4,16 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from duskline.functions import sql
 
 
-def is_point(dims: int) -> Column:
+def is_point(dims: int) -> str:
     """True if ``features`` has exactly ``dims`` numbers, all finite; false or null otherwise."""
     # array_max sees NaN as the largest value, and array_contains turns null when it meets a null element.
-    return F.expr(
+    return (
         f"array_size(features) = {dims} AND array_max(features) < double('inf')"
         " AND NOT array_contains(features, double('-inf'))"
     )
@@ -32,7 +29,7 @@ def coordinate(origin: Iterable[float], axis: Iterable[float]) -> str:
     )
 
 
-def mean_vector(dims: int) -> Column:
+def mean_vector(dims: int) -> str:
     """Aggregate: the mean of ``features``. It is held within their range, so equal vectors have exactly their own."""
     elements = (f"get(features, {i})" for i in range(dims))
-    return F.expr(sql.array(f"greatest(min({x}), least(max({x}), avg({x})))" for x in elements))
+    return sql.array(f"greatest(min({x}), least(max({x}), avg({x})))" for x in elements)

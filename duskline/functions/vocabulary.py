@@ -6,13 +6,9 @@ disparity figures, one for the coverage audit and one for features. ``race_spell
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from duskline.functions import sql
+from duskline.functions.sql import literal
 from duskline.functions.text import strip
 
 RACES = ("White", "Black", "Hispanic", "Asian", "Other")
@@ -113,56 +109,53 @@ INCIDENT_TYPE_MARKERS = {
 }
 
 
-def disparity_race(recorded: Column) -> Column:
+def disparity_race(recorded: str) -> str:
     """One of ``RACES``, or ``UNKNOWN_RACE`` where none was recorded."""
-    spelling = strip(recorded)
-    known = F.coalesce(_category_of(F.upper(spelling), DISPARITY_SPELLINGS), F.lit("Other"))
-    return F.when(~spelling.isin(*UNKNOWN_SPELLINGS), known).otherwise(UNKNOWN_RACE)
+    known = f"coalesce({_category_of(f'upper({strip(recorded)})', DISPARITY_SPELLINGS)}, 'Other')"
+    return f"if({strip(recorded)} NOT IN ({', '.join(map(literal, UNKNOWN_SPELLINGS))}), {known}, '{UNKNOWN_RACE}')"
 
 
-def coverage_bucket(recorded: Column) -> Column:
+def coverage_bucket(recorded: str) -> str:
     """The bucket of the coverage audit that a recorded race falls into."""
-    return F.coalesce(_category_of(F.upper(strip(recorded)), COVERAGE_SPELLINGS), F.lit(OTHER_BUCKET))
+    return f"coalesce({_category_of(f'upper({strip(recorded)})', COVERAGE_SPELLINGS)}, '{OTHER_BUCKET}')"
 
 
-def feature_race(recorded: Column) -> Column:
+def feature_race(recorded: str) -> str:
     """A race in upper case with known synonyms merged. Other spellings stay, and the text ``NaN`` becomes null."""
-    spelling = F.upper(strip(recorded))
-    return F.nullif(F.coalesce(_category_of(spelling, FEATURE_SPELLINGS), spelling), F.lit("NAN"))
+    spelling = f"upper({strip(recorded)})"
+    return f"nullif(coalesce({_category_of(spelling, FEATURE_SPELLINGS)}, {spelling}), 'NAN')"
 
 
-def force_severity(force_code: Column) -> Column:
+def force_severity(force_code: str) -> str:
     """The severity of a use of force, from 1 to 5."""
-    return F.coalesce(_category_of(force_code, FORCE_CODES), F.lit(1))
+    return f"coalesce({_category_of(force_code, FORCE_CODES)}, 1)"
 
 
-def charge_class(charge_group: Column) -> Column:
+def charge_class(charge_group: str) -> str:
     """``discretionary``, ``nondiscretionary``, or null for a charge in neither class."""
     return _category_of(charge_group, CHARGE_GROUPS)
 
 
-def is_event_file(file_name: Column) -> Column:
+def is_event_file(file_name: str) -> str:
     """Whether a file's base name marks it as police events rather than census data or metadata."""
-    name = F.upper(file_name)
-    return _contains_any(name, EVENT_FILE_MARKERS) & ~_contains_any(name, OTHER_FILE_MARKERS)
+    return f"({_mentions(file_name, EVENT_FILE_MARKERS)} AND NOT {_mentions(file_name, OTHER_FILE_MARKERS)})"
 
 
-def incident_type(file_name: Column) -> Column:
+def incident_type(file_name: str) -> str:
     """The kind of events that a file holds, going by its base name."""
-    name = F.upper(file_name)
-    matches = [F.when(_contains_any(name, markers), kind) for kind, markers in INCIDENT_TYPE_MARKERS.items()]
-    return F.coalesce(*matches, F.lit("Other"))
+    rules = (f"WHEN {_mentions(file_name, markers)} THEN '{kind}'" for kind, markers in INCIDENT_TYPE_MARKERS.items())
+    return f"CASE {' '.join(rules)} ELSE 'Other' END"
 
 
-def department_id(file_name: Column) -> Column:
+def department_id(file_name: str) -> str:
     """The department that delivered a file: its base name up to the first underscore."""
-    return F.when(file_name.contains("_"), F.substring_index(file_name, "_", 1))
+    return f"if(contains({file_name}, '_'), substring_index({file_name}, '_', 1), NULL)"
 
 
-def _category_of(value: Column, categories: Mapping[str | int, Iterable[str]]) -> Column:
-    entries = (f"{sql.literal(member)}, {sql.literal(name)}" for name in categories for member in categories[name])
-    return F.try_element_at(F.expr(f"map({', '.join(entries)})"), value)
+def _category_of(value: str, categories: Mapping[str | int, Iterable[str]]) -> str:
+    entries = (f"{literal(member)}, {literal(name)}" for name, members in categories.items() for member in members)
+    return f"try_element_at(map({', '.join(entries)}), {value})"
 
 
-def _contains_any(text: Column, parts: Iterable[str]) -> Column:
-    return text.rlike("|".join(map(re.escape, parts)))
+def _mentions(file_name: str, markers: Iterable[str]) -> str:
+    return "({})".format(" OR ".join(f"contains(upper({file_name}), {literal(marker)})" for marker in markers))

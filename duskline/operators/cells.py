@@ -81,7 +81,7 @@ class Cells:
                 for leaf, rows in route(batch):
                     for cell in range(*self.first_cells[leaf : leaf + 2]):
                         if len(abroad := rows[homes[rows] != cell]):
-                            yield batch.take(abroad).append_column("cell", pa.array(np.full(len(abroad), cell, np.int32)))
+                            yield batch.take(abroad).append_column("cell", pa.repeat(np.int32(cell), len(abroad)))
 
         leaving = travellers.withColumnRenamed("cell", "home")
         return leaving.mapInArrow(copies, leaving.withColumn("cell", F.lit(0)).schema)
@@ -90,19 +90,24 @@ class Cells:
         """Send each row to the other cells that come within its radius of its ``features``."""
         return self.send(travellers, lambda batch: self.tree.near(to_matrix(batch["features"]), radius(batch)))
 
-    def side_by_side(self, left: DataFrame, right: DataFrame, work: PairWork, schema: str, key: str = "cell") -> DataFrame:
+    def side_by_side(
+        self, left: DataFrame, right: DataFrame, work: PairWork, schema: str, key: str = "cell"
+    ) -> DataFrame:
         """Run ``work`` on each cell's rows of two tables, where it has both; it yields batches of ``schema``."""
         result = arrow_schema(schema)
         both = _by_task(left, key, self.count).cogroup(_by_task(right, key, self.count))
         return both.applyInArrow(lambda a, b: to_table(result, work(a, b) if a.num_rows and b.num_rows else []), schema)
 
-    def meet(self, residents: DataFrame, visitors: DataFrame, work: PairWork, schema: str) -> DataFrame:
+    def meet(
+        self, residents: DataFrame, visitors: DataFrame, work: PairWork, schema: str, rows_per_point: int = 1
+    ) -> DataFrame:
         """Put each cell's residents and visitors ``side_by_side``.
 
         A cell with too many visitors is split into lanes, each with all its residents and a share of the visitors.
+        They are counted only if all points together could be too many.
         """
         per_lane = VISITORS_PER_RESIDENT * self.capacity
-        if self.n_points <= per_lane:
+        if self.n_points * rows_per_point <= per_lane:
             return self.side_by_side(residents, visitors, work, schema)
         lanes = lookup_side(visitors.groupBy("cell").agg(F.expr(f"ceil(count(*) / {per_lane}) AS lanes")))
         stride = self.count + 1

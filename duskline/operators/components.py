@@ -42,7 +42,8 @@ def _components(edges: DataFrame, max_task_edges: int, level: int) -> DataFrame:
     )
     heads = checkpoint(neighbourhoods.groupBy("graph", "node").agg(F.min("pick")["id"].alias("head")))
     for end in ("left", "right"):
-        links = links.join(heads.withColumnRenamed("node", end), ["graph", end]).drop(end).withColumnRenamed("head", end)
+        headed = links.join(heads.withColumnRenamed("node", end), ["graph", end])
+        links = headed.drop(end).withColumnRenamed("head", end)
     joined = _components(links, max_task_edges, level + 1).withColumnRenamed("node", "head")
     members = heads.join(joined, ["graph", "head"], "left").selectExpr(
         "graph", "node", "struct(graph, coalesce(root, head)) AS component"

@@ -43,7 +43,7 @@ def stack_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def of_known_race(events: DataFrame) -> DataFrame:
     """The events whose subject's race was recorded, with its category as ``race``."""
-    return with_evaluated(events, race=disparity_race(F.col("subject_race"))).where(F.col("race") != UNKNOWN_RACE)
+    return with_evaluated(events, race=disparity_race("subject_race")).where(F.col("race") != UNKNOWN_RACE)
 
 
 def by_race(known: DataFrame, keys: Sequence[str], **figures: str) -> DataFrame:
@@ -85,9 +85,8 @@ def population_gap(events: DataFrame, population: DataFrame) -> DataFrame:
 
 def spelling_crosswalk(events: DataFrame) -> DataFrame:
     """Every recorded race spelling with its row count and its category in the disparity and coverage vocabularies."""
-    spelling = F.col("spelling")
     counts = events.groupBy(F.col("subject_race").alias("spelling")).agg(F.count("*").alias("n_rows"))
-    return counts.dropna().withColumns({"race": disparity_race(spelling), "bucket": coverage_bucket(spelling)})
+    return counts.dropna().select("*", *sql.named(race=disparity_race("spelling"), bucket=coverage_bucket("spelling")))
 
 
 def severity_by_reason(force: DataFrame, top_reasons: int = 6) -> DataFrame:
@@ -131,7 +130,7 @@ def severity_by_gender(force: DataFrame, hide_up_to: int = 5) -> DataFrame:
 def officer_subject_matrix(force: DataFrame, population: DataFrame) -> DataFrame:
     """Who receives force from officers of each race, for the departments that record the officer's race."""
     reports = with_evaluated(
-        force, officer=disparity_race(F.col("officer_race")), subject=disparity_race(F.col("subject_race"))
+        force, officer=disparity_race("officer_race"), subject=disparity_race("subject_race")
     )
     cells = (
         f"named_struct('race', '{officer}', 'subject_race', '{subject}',"
@@ -158,7 +157,7 @@ def officer_subject_matrix(force: DataFrame, population: DataFrame) -> DataFrame
 
 def discretion_index(arrests: DataFrame, population: DataFrame, min_pop_pct: float = 0.1) -> DataFrame:
     """Each race's disparity index among the arrests that leave officers no choice and among those that do."""
-    classed = with_evaluated(of_known_race(arrests), charge=charge_class(F.col("incident_reason")))
+    classed = with_evaluated(of_known_race(arrests), charge=charge_class("incident_reason"))
     counts = by_race(
         classed,
         ["dept_id"],
@@ -211,10 +210,10 @@ def discretion_regression(indices: DataFrame) -> DataFrame:
 def yearly_counts(force: DataFrame, stops: DataFrame, min_rows: int = 100) -> DataFrame:
     """``n_known`` and ``n_black`` per kind of record, department and year, for years with enough records."""
     dated = {
-        "force_reports": with_evaluated(force, year=F.year(to_local_time(F.col("incident_date")))).where(
+        "force_reports": with_evaluated(force, year=f"year({to_local_time('incident_date')})").where(
             f"year BETWEEN {FIRST_FORCE_YEAR} AND {LAST_YEAR}"
         ),
-        "vehicle_stops": with_evaluated(stops, year=to_number(F.col("incident_year"))).where(
+        "vehicle_stops": with_evaluated(stops, year=to_number("incident_year")).where(
             f"year BETWEEN {FIRST_STOP_YEAR} AND {LAST_YEAR} AND year = rint(year)"
         ),
     }
@@ -250,7 +249,7 @@ def term_trend(years: DataFrame, population: DataFrame, terms: DataFrame) -> Dat
 
 
 def _with_severity(force: DataFrame) -> DataFrame:
-    return with_evaluated(of_known_race(force), severity=force_severity(F.col("type_of_force_used")))
+    return with_evaluated(of_known_race(force), severity=force_severity("type_of_force_used"))
 
 
 def _with_black_index(counts: DataFrame, population: DataFrame) -> DataFrame:

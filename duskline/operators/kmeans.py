@@ -153,9 +153,9 @@ def assign_to_centres(vectors: DataFrame, centres: Centres) -> DataFrame:
     """
     ids = sorted(centres)
     measured = vectors.withColumn("_squares", F.expr(sql.doubles(squared_distance(centres[i]) for i in ids)))
-    lowest = F.when(is_point(len(centres[ids[0]])), F.array_min("_squares"))
-    cluster = F.element_at(F.expr(sql.array(map(sql.literal, ids))), F.array_position("_squares", lowest).cast("int"))
-    return with_evaluated(measured, cluster=cluster, distance=F.sqrt(lowest)).drop("_squares")
+    lowest = f"if({is_point(len(centres[ids[0]]))}, array_min(_squares), NULL)"
+    cluster = f"get({sql.array(map(sql.literal, ids))}, int(array_position(_squares, {lowest})) - 1)"
+    return with_evaluated(measured, cluster=cluster, distance=f"sqrt({lowest})").drop("_squares")
 
 
 def read_centres(table: DataFrame) -> Centres:

@@ -68,7 +68,7 @@ class PointCloud:
         )
 
     def with_columns(self, compute: Callable[[np.ndarray], Sequence[np.ndarray]], schema: str) -> DataFrame:
-        """The points with the columns of ``schema``, computed from a matrix of vectors. A matrix gives an array column."""
+        """The points with the columns of ``schema``, which ``compute`` derives from a matrix of their vectors."""
 
         def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

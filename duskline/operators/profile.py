@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from duskline.functions import sql
+from duskline.functions.statistics import most_frequent
 
 IDENTITY_COLUMNS = ("record_id", "file_path")
 SOURCE_COLUMN = "source_file"
@@ -152,9 +153,9 @@ def missing_patterns(incidents: DataFrame) -> DataFrame:
         incidents.groupBy(marks, SOURCE_COLUMN)
         .agg(F.count("*").alias("n"))
         .groupBy("marks")
-        .agg(*sql.named(n_records="sum(n)", n_sources="count(*)", top_source="min(struct(-n, source_file)).source_file"))
+        .agg(*sql.named(n_records="sum(n)", n_sources="count(*)", top_source=most_frequent(SOURCE_COLUMN, "n")))
     )
-    names = F.expr(f"filter({sql.array(map(sql.literal, tests))}, (name, i) -> substr(marks, i + 1, 1) = '1')")
+    names = F.expr(f"filter({sql.strings(tests)}, (name, i) -> substr(marks, i + 1, 1) = '1')")
     return patterns.select(
         F.array_join(names, ",").alias("pattern"),
         F.size(names).alias("n_columns"),
@@ -170,7 +171,10 @@ def column_roles(incidents: DataFrame) -> DataFrame:
     numeric, coordinates = numeric_columns(incidents), coordinate_columns(incidents)
     strings = [column for column in data_columns(incidents) if column not in numeric]
     counts = (f"count_if(series = {i})" for i in range(len(strings)))
-    distinct = string_series(incidents, strings).distinct().agg(*sql.named(counts=sql.array(counts)))
+    # A long text crosses the shuffle as its digest.
+    short_form = "if(octet_length(value) < 64, value, sha2(value, 256)) AS value"
+    values = string_series(incidents, strings).selectExpr("series", short_form)
+    distinct = values.distinct().agg(*sql.named(counts=sql.array(counts)))
 
     def describe(column: str) -> str:
         n_distinct = f"counts[{strings.index(column)}]" if column in strings else "bigint(NULL)"

@@ -19,8 +19,11 @@ from pyspark.sql import functions as F
 from duskline.frames import local_frame
 from duskline.functions import sql
 
-LOG_BINS_PER_UNIT = 512
+# The first pass bins by logarithm, which needs no range and gives each whole number up to this one a bin of its own.
+LOG_BINS_PER_UNIT = 2_048
+# Later passes split each bracket evenly, into fewer bins when there are very many brackets.
 LINEAR_BINS = 8_192
+MAX_LINEAR_BINS_IN_ALL = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -80,7 +83,7 @@ def exact_quantiles(frame: DataFrame, values: Mapping[str, str], shares: Sequenc
 def approximate_quantiles(
     frame: DataFrame, columns: Sequence[str], shares: Sequence[float], rank_error: float = 0.0001
 ) -> DataFrame:
-    """Per column, ``n_values`` and an array of ``quantiles`` of its finite values, from one pass of mergeable sketches."""
+    """Per column, ``n_values`` and an array of ``quantiles`` of its finite values, from one pass of sketches."""
     sketch = F.percentile_approx("value", list(shares), math.ceil(1 / rank_error))
     sketched = (
         finite_series(frame, [sql.quoted(column) for column in columns])
@@ -109,7 +112,8 @@ def _narrow(
     inside = [f"if({x} BETWEEN {sql.literal(low)} AND {sql.literal(high)}, {x}, NULL)" for x, low, high in sharing]
     lows = sql.array(sql.literal(low) for _, low, _ in sharing)
     widths = sql.array(sql.literal(high - low) for _, low, high in sharing)
-    histograms = _histograms(frame, inside, f"floor((value - {lows}[series]) / {widths}[series] * {LINEAR_BINS})")
+    bins = min(LINEAR_BINS, 2 + MAX_LINEAR_BINS_IN_ALL // len(sharing))
+    histograms = _histograms(frame, inside, f"floor((value - {lows}[series]) / {widths}[series] * {bins})")
     return {
         key: histogram.bracket(brackets[key].rank)
         for keys, histogram in zip(sharing.values(), histograms, strict=True)

@@ -17,17 +17,21 @@ BOOTSTRAP_SHARE = 0.8
 BANDS_PER_DOUBLING = 8
 
 
-def sample_ids(records: DataFrame, size: int, seed: int = SEED) -> DataFrame:
-    """Exactly ``size`` of the ``record_id`` values, or all if there are no more, each with its ``_draw``."""
-    draws = records.selectExpr("0 AS _all", "record_id", f"{uniform_draw(seed, 'record_id')} AS _draw")
-    return _lowest_draws(draws, ["_all"], ["record_id"], size).drop("_all")
-
-
 def mark_sample(records: DataFrame, size: int, seed: int = SEED) -> DataFrame:
-    """Add ``sampled``, true on the records of ``sample_ids``. Each compares its draw with the last one taken."""
-    last_taken = sample_ids(records, size, seed).agg(F.max(F.struct("_draw", "record_id"))).scalar()
-    own = F.expr(f"struct({uniform_draw(seed, 'record_id')} AS _draw, record_id)")
-    return records.withColumn("sampled", own <= last_taken)
+    """Add ``sampled``, true on the ``size`` records with the lowest draws, or on all if there are no more.
+
+    Only about twice that many records are sorted, to find the last one taken. Every record then compares itself to it.
+    """
+    draw = uniform_draw(seed, "record_id")
+    draws, share = records.selectExpr(f"{draw} AS draw", "record_id"), size / max(records.count(), 1)
+    while True:
+        share *= 2
+        lowest = draws.where(F.col("draw") < share).orderBy("draw", "record_id").limit(size)
+        n_taken, last = lowest.selectExpr("count(*)", "max(struct(draw, record_id))").first()
+        if n_taken == size or share >= 1:
+            break
+    is_taken = f"({draw}, record_id) <= ({', '.join(map(sql.literal, last))})" if last else "false"
+    return records.withColumn("sampled", F.expr(is_taken))
 
 
 def bootstrap_rounds(

@@ -9,6 +9,7 @@ from duskline.frames import with_evaluated
 from duskline.functions.text import to_local_time
 from duskline.operators import cleaning, departments, disparity, encoding, profile, sampling
 from duskline.plans.prepare import write_profile
+from duskline.queries.inputs import read_events
 from duskline.session import new_folder
 from duskline.sources.tables import EVENT_TABLES, read_table
 
@@ -58,7 +59,7 @@ def normalise_race_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_incident_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's local time and year from whichever format its department uses, or why there is none."""
     incidents = read_table(spark, data_dir, "incidents")
-    return with_evaluated(incidents, incident_at=to_local_time(F.col("incident_date"))).selectExpr(
+    return with_evaluated(incidents, incident_at=to_local_time("incident_date")).selectExpr(
         "record_id",
         "incident_at",
         "year(incident_at) AS incident_year",
@@ -69,7 +70,7 @@ def parse_incident_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_event_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stops, uses of force and arrests in one table, matched by column name, each row with its origin."""
-    events = disparity.stack_tables({name: read_table(spark, data_dir, name) for name in EVENT_TABLES})
+    events = read_events(spark, data_dir, *EVENT_TABLES)
     return events.select(
         *("source_table", "stop_id", "case_id", "arrest_id", "dept_id", "incident_date", "incident_year"),
         *("subject_race", "subject_gender", "subject_age", "incident_reason", "location_latitude"),
@@ -80,12 +81,13 @@ def union_event_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def race_spelling_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every race spelling in the event tables with its category under two vocabularies, to show where they disagree."""
-    return disparity.spelling_crosswalk(union_event_tables(spark, data_dir))
+    return disparity.spelling_crosswalk(read_events(spark, data_dir, *EVENT_TABLES))
 
 
 def sample_fixed_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record, marked if it is in a repeatable uniform sample of exactly 5,000."""
-    return sampling.mark_sample(read_table(spark, data_dir, "incidents").select("record_id", "source_file"), SAMPLE_SIZE)
+    records = read_table(spark, data_dir, "incidents").select("record_id", "source_file")
+    return sampling.mark_sample(records, SAMPLE_SIZE)
 
 
 def sample_bootstrap_rounds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 from duskline.queries.common_sql import ALL_FIELDS, INCIDENT_TYPE, NUMERIC_FIELDS, each, local_time, race, stripped
 
 GAP_CELLS = " UNION ALL ".join(
-    f"SELECT record_id, source_file, {i} AS position, '{column}' AS column_name, {column in NUMERIC_FIELDS} AS is_numeric,"
+    f"SELECT record_id, source_file, {i} AS position, '{column}' AS column_name,"
+    f" {column in NUMERIC_FIELDS} AS is_numeric,"
     f" {column} IS NULL{f' OR isnan({column})' if column in NUMERIC_FIELDS else ''} AS is_missing FROM incidents"
     for i, column in enumerate(ALL_FIELDS)
 )
@@ -25,8 +26,10 @@ SELECT pattern, n_columns, sum(n)::BIGINT AS n_records, 100 * sum(n) / (SELECT c
        count(*) AS n_sources, first(source_file ORDER BY n DESC, source_file) AS top_source
 FROM sources GROUP BY pattern, n_columns"""
 
+_DISTINCT_COUNT = "SELECT '{c}' AS column_name, count(DISTINCT {c}) AS n FROM incidents"
+
 COLUMN_ROLES = f"""
-WITH counts AS ({each("SELECT '{c}' AS column_name, count(DISTINCT {c}) AS n FROM incidents", ALL_FIELDS, " UNION ALL ")})
+WITH counts AS ({each(_DISTINCT_COUNT, ALL_FIELDS, " UNION ALL ")})
 SELECT column_name,
        CASE WHEN column_name = 'source_file' THEN 'source'
             WHEN column_name NOT IN {NUMERIC_FIELDS} THEN if(n < 500, 'categorical', 'text')
@@ -59,7 +62,8 @@ FROM (SELECT *, upper({stripped("coalesce(subject_race, subject_ract)")}) AS spe
 
 PARSED_DATES = f"""
 SELECT record_id, {local_time("incident_date")} AS incident_at, year(incident_at)::INT AS incident_year,
-       CASE WHEN incident_date IS NULL THEN 'missing' WHEN incident_at IS NULL THEN 'unreadable' ELSE 'parsed' END AS status
+       CASE WHEN incident_date IS NULL THEN 'missing' WHEN incident_at IS NULL THEN 'unreadable' ELSE 'parsed'
+       END AS status
 FROM incidents"""
 
 ALL_EVENTS = """

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duskline.frames import local_frame, summary_frame
-from duskline.functions import sql
 from duskline.operators import cluster_summaries, kmeans, mixture, selection, silhouette, validity, ward
 from duskline.operators.dbscan import Density, dbscan
 from duskline.operators.density_search import search_density, usual_min_points
@@ -16,7 +15,7 @@ from duskline.operators.partitions import Partitions, describe_partitions
 from duskline.operators.pca import fit_pca
 from duskline.plans import runs
 from duskline.plans.clustering import final_kmeans, final_mixture, write_cluster_count, write_contest
-from duskline.queries.reduction import read_cloud
+from duskline.queries.inputs import read_cloud, read_start_centres
 from duskline.session import new_folder
 from duskline.sources.sinks import write_parquet, write_summary_csv
 from duskline.sources.tables import VECTOR_SIZE, read_table
@@ -60,7 +59,7 @@ def kmeans_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None
 def kmeans_from_start_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every incident's nearest centre once the stored starting centres have been refined until they settle."""
     cloud = read_cloud(spark, data_dir)
-    centres, iterations = kmeans.refine_centres(cloud, _start_centres(spark, data_dir))
+    centres, iterations = kmeans.refine_centres(cloud, read_start_centres(spark, data_dir))
     return kmeans.assign_to_centres(cloud.points, centres).drop("features").withColumn("n_rounds", F.lit(iterations))
 
 
@@ -92,6 +91,11 @@ def ward_merge_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return ward.merge_tree(points, "source_file", VECTOR_SIZE, PATTERNS).withColumnRenamed("n_groups", "n_files")
 
 
+def ward_incident_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dendrogram behind ``ward_clusters``, from micro-clusters up, and the height that cuts it into seven."""
+    return ward.fit_hierarchy(read_cloud(spark, data_dir)).to_table(spark, PATTERNS)
+
+
 def dbscan_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every incident as a core or border point of a dense group, or as noise."""
     graph = find_neighbours(read_cloud(spark, data_dir).points, DENSITY.min_points)
@@ -116,10 +120,7 @@ def cluster_validity_indices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mean_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean silhouette of the partition by stored centres, per cluster and overall."""
-    points = silhouette.with_silhouette(_partition(spark, data_dir), silhouette.WITNESSES_FOR_MEANS)
-    clusters = points.groupBy("labelling", "cluster").agg(*sql.named(n_points="count(*)", total="sum(silhouette)"))
-    overall = "sum(total) OVER (PARTITION BY labelling) / sum(n_points) OVER (PARTITION BY labelling)"
-    return clusters.selectExpr("cluster", "n_points", "total / n_points AS cluster_silhouette", f"{overall} AS overall_silhouette")
+    return silhouette.mean_silhouettes(_partition(spark, data_dir)).drop("labelling")
 
 
 def silhouette_per_record(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +134,7 @@ def adjusted_rand_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def soft_membership(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every incident's likeliest cluster, confidence and density under a mixture laid over the stored centres' groups."""
+    """Every incident's likeliest cluster, confidence and density under a mixture of the stored centres' groups."""
     model = mixture.mixture_over_partition(_labelled(spark, data_dir), VECTOR_SIZE)
     return mixture.memberships(read_cloud(spark, data_dir), model)
 
@@ -146,7 +147,7 @@ def confidence_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each cluster's size and mean features, as written to and read back from a CSV file."""
     profiles = cluster_summaries.feature_profiles(_labelled(spark, data_dir), VECTOR_SIZE)
-    return write_summary_csv(profiles, f"{_folder(spark, output_dir)}/cluster_profiles", order="cluster")
+    return write_summary_csv(profiles, f"{_folder(spark, output_dir)}/cluster_profiles", order=["cluster"])
 
 
 def cluster_composition(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +158,7 @@ def cluster_composition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def save_and_reload_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the partition by stored centres as a run, then report its clusters from the saved files alone."""
-    cloud, centres = read_cloud(spark, data_dir), _start_centres(spark, data_dir)
+    cloud, centres = read_cloud(spark, data_dir), read_start_centres(spark, data_dir)
     incidents, pca = read_table(spark, data_dir, "incidents"), fit_pca(cloud)
     points = pca.plane(kmeans.assign_to_centres(cloud.points, centres))
     run = runs.Run(
@@ -172,12 +173,8 @@ def save_and_reload_run(spark: SparkSession, data_dir: str, output_dir: str | No
     return runs.summarise_saved_run(spark, run_dir)
 
 
-def _start_centres(spark: SparkSession, data_dir: str) -> kmeans.Centres:
-    return kmeans.read_centres(read_table(spark, data_dir, "start_centres"))
-
-
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kmeans.assign_to_centres(read_cloud(spark, data_dir).points, _start_centres(spark, data_dir)).drop("distance")
+    return kmeans.assign_to_centres(read_cloud(spark, data_dir).points, read_start_centres(spark, data_dir))
 
 
 def _labelled_incidents(spark: SparkSession, data_dir: str) -> DataFrame:

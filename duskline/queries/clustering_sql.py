@@ -18,7 +18,8 @@ totals AS (
 worst AS (
     SELECT max((a.scatter + b.scatter) / list_distance(a.mean, b.mean)) AS ratio
     FROM clusters a JOIN clusters b ON a.cluster <> b.cluster GROUP BY a.cluster)
-SELECT cluster, n_points, inertia, scatter, totals.*, (SELECT avg(ratio) FROM worst) AS davies_bouldin FROM clusters, totals"""
+SELECT cluster, n_points, inertia, scatter, totals.*, (SELECT avg(ratio) FROM worst) AS davies_bouldin
+FROM clusters, totals"""
 
 CLUSTER_PROFILES = f"""
 SELECT cluster, count(*) AS n_points,
@@ -33,7 +34,8 @@ WITH records AS (
 mixes AS (
     SELECT cluster, count(*) AS n_records, first(source_file ORDER BY from_source DESC, source_file) AS top_source,
            100 * avg((kind = 'Vehicle Stops')::INT) AS vehicle_stops_pct,
-           100 * avg((kind = 'Use of Force')::INT) AS use_of_force_pct, 100 * avg((kind = 'Arrests')::INT) AS arrests_pct,
+           100 * avg((kind = 'Use of Force')::INT) AS use_of_force_pct,
+           100 * avg((kind = 'Arrests')::INT) AS arrests_pct,
            100 * avg((kind = 'Officer-Involved')::INT) AS officer_involved_pct,
            100 * avg((kind = 'Incident Reports')::INT) AS incident_reports_pct,
            100 * avg((race = 'White')::INT) AS white_pct, 100 * avg((race = 'Black')::INT) AS black_pct,

@@ -23,7 +23,8 @@ INCIDENT_TYPE = """
          ELSE 'Other' END"""
 
 POINTS = """
-    SELECT * FROM incident_vectors WHERE len(features) = 11 AND len(list_filter(features, lambda x: isfinite(x))) = 11"""
+    SELECT * FROM incident_vectors WHERE len(features) = 11 AND len(list_filter(features,
+           lambda x: isfinite(x))) = 11"""
 
 LABELLED_POINTS = f"""
     WITH valid AS MATERIALIZED ({POINTS})

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duskline.operators import departments, disparity, geography, twilight
 from duskline.plans.report import ReportInputs, write_report
+from duskline.queries.inputs import read_events
 from duskline.session import new_folder
 from duskline.sources.tables import EVENT_TABLES, read_table, read_tables
 
@@ -21,15 +22,20 @@ def department_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return departments.department_overview(sources, read_table(spark, data_dir, "departments"))
 
 
+def record_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report's opening figures: all records, how many lack race, and how much the largest department weighs."""
+    return departments.record_totals(departments.source_summaries(read_table(spark, data_dir, "incidents")))
+
+
 def city_context_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cities ranked by poverty, income and unemployment, beside the highest disparity in their records."""
     context = read_tables(spark, data_dir, "departments", "population_shares")
-    return departments.city_context(_events(spark, data_dir, *EVENT_TABLES), *context)
+    return departments.city_context(read_events(spark, data_dir, *EVENT_TABLES), *context)
 
 
 def population_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each race's share of a department's stops and uses of force against its share of the residents."""
-    contacts = _events(spark, data_dir, "vehicle_stops", "force_reports")
+    contacts = read_events(spark, data_dir, "vehicle_stops", "force_reports")
     return disparity.population_gap(contacts, read_table(spark, data_dir, "population_shares"))
 
 
@@ -79,6 +85,12 @@ def dot_map_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return geography.map_dots(_mappable(spark, data_dir))
 
 
+def dot_map_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each race's share of a map's dots beside its share of all located incidents, to check that the map is fair."""
+    mappable = _mappable(spark, data_dir)
+    return geography.dot_shares(geography.map_dots(mappable), mappable)
+
+
 def geo_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Located incidents by race on a grid of 1/128 degree, to show where enforcement concentrates."""
     return geography.density_grid(_mappable(spark, data_dir))
@@ -115,10 +127,6 @@ def twilight_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return twilight.by_year(twilight_stops(spark, data_dir))
 
 
-def _events(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
-    return disparity.stack_tables({name: read_table(spark, data_dir, name) for name in names})
-
-
 def _years(spark: SparkSession, data_dir: str) -> DataFrame:
     return disparity.yearly_counts(*read_tables(spark, data_dir, "force_reports", "vehicle_stops"))
 

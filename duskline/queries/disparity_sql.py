@@ -8,9 +8,22 @@ SELECT dept_id, city, latitude, longitude, count(record_id) AS n_records, count(
        CASE WHEN count(record_id) = 0 THEN 'no_records' WHEN count(subject_ract) > 0 THEN 'repaired'
             WHEN count(subject_race) > 0 THEN 'recorded' ELSE 'absent' END AS race_status,
        count(officer_race) > 0 AS has_officer_race
-FROM departments LEFT JOIN (SELECT *, {INCIDENT_TYPE} AS kind FROM incidents) ON starts_with(source_file, dept_id || '_')
+FROM departments LEFT JOIN (SELECT *, {INCIDENT_TYPE} AS kind FROM incidents)
+    ON starts_with(source_file, dept_id || '_')
 GROUP BY dept_id, city, latitude, longitude"""
 
+RECORD_TOTALS = """
+WITH records AS (
+    SELECT source_file, if(contains(source_file, '_'), split_part(source_file, '_', 1), NULL) AS dept_id,
+           count(coalesce(subject_race, subject_ract)) OVER (PARTITION BY source_file) = 0 AS no_race
+    FROM incidents),
+largest AS (SELECT dept_id FROM records WHERE dept_id IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, dept_id LIMIT 1)
+SELECT count(*) AS n_records, count(DISTINCT source_file) AS n_files, count(DISTINCT dept_id) AS n_departments,
+       count(*) FILTER (no_race) AS n_no_race, 100 * n_no_race / n_records AS no_race_pct,
+       (FROM largest) AS largest_dept_id,
+       100 * count(*) FILTER (dept_id = (FROM largest)) / n_records AS largest_dept_pct
+FROM records"""
+
 CITY_CONTEXT = f"""
 WITH shares AS (
     SELECT dept_id, race, 100 * count(*) / sum(count(*)) OVER (PARTITION BY source_table, dept_id) AS pct
@@ -59,10 +72,12 @@ FROM cells JOIN (SELECT dept_id, avg(severity) AS overall_mean FROM scored GROUP
 
 OFFICER_SUBJECT_MATRIX = f"""
 WITH reports AS (
-    SELECT dept_id, officer_race AS recorded, {race("officer_race")} AS officer, {race()} AS subject FROM force_reports),
+    SELECT dept_id, officer_race AS recorded, {race("officer_race")} AS officer, {race()} AS subject
+    FROM force_reports),
 three(race) AS (VALUES ('White'), ('Black'), ('Hispanic')),
 cells AS (
-    SELECT dept_id, o.race, s.race AS subject_race, count(*) FILTER (officer = o.race AND subject = s.race) AS n_reports,
+    SELECT dept_id, o.race, s.race AS subject_race,
+           count(*) FILTER (officer = o.race AND subject = s.race) AS n_reports,
            count(*) FILTER (officer = o.race) AS n_officer_reports, count(*) AS n_all
     FROM reports, three o, three s GROUP BY ALL HAVING count(recorded) > 0)
 SELECT dept_id, race AS officer_race, subject_race, n_reports, n_officer_reports,
@@ -70,7 +85,9 @@ SELECT dept_id, race AS officer_race, subject_race, n_reports, n_officer_reports
        100 * n_officer_reports / n_all AS officer_pct, pop_pct
 FROM cells LEFT JOIN population_shares USING (dept_id, race)"""
 
-_CLASS_INDEX = half_even("100 * count(*) FILTER ({0} AND a.race = p.race) / nullif(count(*) FILTER ({0}), 0) / pop_pct", 3)
+_CLASS_INDEX = half_even(
+    "100 * count(*) FILTER ({0} AND a.race = p.race) / nullif(count(*) FILTER ({0}), 0) / pop_pct", 3
+)
 
 DISCRETION_INDICES = f"""
 WITH classed AS (
@@ -101,7 +118,8 @@ FROM (SELECT *, abs(b) / nullif(error, 0) AS t FROM fits)"""
 
 _YEARS = f"""
     SELECT source_table, dept_id, year::INT AS year, count(*) AS n_known, count(*) FILTER (race = 'Black') AS n_black
-    FROM (SELECT *, if(source_table = 'force_reports', year({local_time("incident_date")}), {number("incident_year")}) AS year
+    FROM (SELECT *, if(source_table = 'force_reports', year({local_time("incident_date")}),
+           {number("incident_year")}) AS year
           FROM ({known_race("force_reports", "vehicle_stops")}))
     WHERE year BETWEEN if(source_table = 'force_reports', 2008, 2001) AND 2018 AND year = floor(year)
     GROUP BY ALL HAVING count(*) >= 100"""
@@ -124,7 +142,8 @@ MAPPABLE_EVENTS = f"""
 
 MAP_LEGENDS = f"""
 WITH counts AS (
-    SELECT source_table, dept_id, races.race, count(*) FILTER (m.race = races.race) AS n_incidents, count(*) AS n_mappable
+    SELECT source_table, dept_id, races.race, count(*) FILTER (m.race = races.race) AS n_incidents,
+           count(*) AS n_mappable
     FROM ({MAPPABLE_EVENTS}) m, {FIVE_RACES} GROUP BY ALL)
 SELECT counts.*, 100 * n_incidents / n_mappable AS share_pct, share_pct / nullif(pop_pct, 0) AS disparity_index
 FROM counts LEFT JOIN population_shares USING (dept_id, race)"""
@@ -132,7 +151,8 @@ FROM counts LEFT JOIN population_shares USING (dept_id, race)"""
 DENSITY_GRID = f"""
 SELECT source_table, dept_id, cell_y, cell_x, race, count(*) AS n_incidents,
        100 * count(*) / sum(count(*)) OVER (PARTITION BY source_table, dept_id, cell_y, cell_x) AS cell_pct
-FROM (SELECT *, try_cast(floor(128 * latitude) AS BIGINT) AS cell_y, try_cast(floor(128 * longitude) AS BIGINT) AS cell_x
+FROM (SELECT *, try_cast(floor(128 * latitude) AS BIGINT) AS cell_y,
+       try_cast(floor(128 * longitude) AS BIGINT) AS cell_x
       FROM ({MAPPABLE_EVENTS}))
 WHERE cell_y IS NOT NULL AND cell_x IS NOT NULL GROUP BY source_table, dept_id, cell_y, cell_x, race"""
 
@@ -140,7 +160,8 @@ SUNSETS = f"""
 WITH days AS (SELECT DISTINCT dept_id, ({local_time("incident_date")})::DATE AS stop_date FROM vehicle_stops),
 sun AS (
     SELECT *, 2 * pi() * (dayofyear(stop_date) - 1) / 365 AS g,
-           229.18 * (0.000075 + 0.001868 * cos(g) - 0.032077 * sin(g) - 0.014615 * cos(2 * g) - 0.040849 * sin(2 * g)) AS e,
+           229.18 * (0.000075 + 0.001868 * cos(g) - 0.032077 * sin(g)
+               - 0.014615 * cos(2 * g) - 0.040849 * sin(2 * g)) AS e,
            0.006918 - 0.399912 * cos(g) + 0.070257 * sin(g) - 0.006758 * cos(2 * g) + 0.000907 * sin(2 * g)
                - 0.002697 * cos(3 * g) + 0.00148 * sin(3 * g) AS d,
            cos(radians(90.833)) / (cos(radians(latitude)) * cos(d)) - tan(radians(latitude)) * tan(d) AS cos_h
@@ -157,11 +178,13 @@ STOPS_NEAR_SUNSET = f"""
     JOIN ({SUNSETS}) d ON s.dept_id = d.dept_id AND stopped_at::DATE = stop_date
     WHERE subject_race IN ('White', 'Black') AND abs(minutes_from_sunset) <= 60"""
 
-TWILIGHT_STOPS = f"SELECT stop_id, dept_id, stopped_at, minutes_from_sunset, is_dark, is_black FROM ({STOPS_NEAR_SUNSET})"
+TWILIGHT_STOPS = f"""
+SELECT stop_id, dept_id, stopped_at, minutes_from_sunset, is_dark, is_black FROM ({STOPS_NEAR_SUNSET})"""
 
 TWILIGHT_COUNTS = f"""
 SELECT dept_id, count(*) FILTER (NOT is_dark AND NOT is_black) AS day_white,
-       count(*) FILTER (NOT is_dark AND is_black) AS day_black, count(*) FILTER (is_dark AND NOT is_black) AS dark_white,
+       count(*) FILTER (NOT is_dark AND is_black) AS day_black,
+       count(*) FILTER (is_dark AND NOT is_black) AS dark_white,
        count(*) FILTER (is_dark AND is_black) AS dark_black, max(received_at) AS last_received_at
 FROM ({STOPS_NEAR_SUNSET}) GROUP BY dept_id"""
 
@@ -177,7 +200,8 @@ tested AS (
         * (n / n_day / n_white + n / n_day / n_black + n / n_dark / n_white + n / n_dark / n_black) END AS chi_squared
     FROM margins)
 SELECT dept_id, n_day, n_dark, 100 * day_black / nullif(n_day, 0) AS black_pct_day,
-       100 * dark_black / nullif(n_dark, 0) AS black_pct_dark, black_pct_day - black_pct_dark AS diff_points, chi_squared,
+       100 * dark_black / nullif(n_dark, 0) AS black_pct_dark, black_pct_day - black_pct_dark AS diff_points,
+       chi_squared,
        sqrt(2 / pi()) / 3000 * list_sum(list_transform(range(10001), lambda i:
            if(i = 0, 1, 2 + 2 * (i % 2)) * exp(-((sqrt(chi_squared) + i / 1000) ** 2) / 2))) AS p_value,
        dark_black * day_white / nullif(dark_white * day_black, 0) AS odds_ratio
@@ -196,7 +220,8 @@ FROM ({STOPS_NEAR_SUNSET}) GROUP BY ALL"""
 
 HEADLINE_FIGURES = f"""
 WITH files AS (
-    SELECT source_file, count(*) AS n, count(subject_race) + count(subject_ract) = 0 AS no_race FROM incidents GROUP BY 1),
+    SELECT source_file, count(*) AS n, count(subject_race) + count(subject_ract) = 0 AS no_race
+    FROM incidents GROUP BY 1),
 volumes AS (
     SELECT dept_id, city, coalesce(sum(n), 0)::BIGINT AS n_records,
            100 * n_records / (SELECT greatest(count(*), 1) FROM incidents) AS records_pct,

@@ -125,7 +125,8 @@ def approx_quantile_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-pass estimates of the quantiles behind fences, clipping and median fills, for every numeric column."""
     numbers = _numbers(spark, data_dir)
     sketched = approximate_quantiles(numbers, profile.numeric_columns(numbers), list(LIMIT_SHARES.values()))
-    return sketched.selectExpr("column_name", "n_values", *(f"quantiles[{i}] AS {p}" for i, p in enumerate(LIMIT_SHARES)))
+    estimates = (f"quantiles[{i}] AS {name}" for i, name in enumerate(LIMIT_SHARES))
+    return sketched.selectExpr("column_name", "n_values", *estimates)
 
 
 def encode_categories(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

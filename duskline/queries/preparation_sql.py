@@ -21,7 +21,8 @@ SELECT column_name, missing_share,
 FROM (SELECT column_name, count(*) FILTER (is_missing) / count(*) AS missing_share FROM ({GAP_CELLS}) GROUP BY ALL)"""
 
 MISSING_FLAGS = f"""
-SELECT record_id, coalesce(string_agg(column_name || '_was_missing', ',' ORDER BY position) FILTER (raised), '') AS flags,
+SELECT record_id, coalesce(string_agg(column_name || '_was_missing', ',' ORDER BY position) FILTER (raised),
+       '') AS flags,
        count(*) FILTER (raised)::INT AS n_flags
 FROM (SELECT *, is_missing AND action = 'flag' AS raised FROM ({GAP_CELLS}) JOIN ({MISSING_TRIAGE}) USING (column_name))
 GROUP BY record_id"""
@@ -49,7 +50,8 @@ fences AS (
            if(n_values > 100 AND q3 > q1, q3 + 3 * (q3 - q1), NULL) AS upper_fence
     FROM cells GROUP BY name),
 outside AS (
-    SELECT record_id, name FROM cells JOIN fences USING (name) WHERE NOT isnan(x) AND (x < lower_fence OR x > upper_fence))
+    SELECT record_id, name FROM cells JOIN fences USING (name)
+    WHERE NOT isnan(x) AND (x < lower_fence OR x > upper_fence))
 SELECT name AS column_name, n_values, q1, q3, lower_fence, upper_fence,
        (SELECT count(*) FROM outside WHERE outside.name = fences.name) AS n_outside,
        (SELECT count(*) FROM incidents ANTI JOIN outside USING (record_id)) AS n_rows_kept
@@ -63,7 +65,8 @@ _CLIPPED = (
 WINSORISED = f"""
 SELECT record_id, {each(_CLIPPED, NUMERIC_FIELDS)}
 FROM incidents i, (
-    SELECT {each("quantile_cont({c}, [0.01, 0.99]) FILTER (isfinite({c})) AS {c}", NUMERIC_FIELDS)} FROM incidents) limits"""
+    SELECT {each("quantile_cont({c}, [0.01, 0.99]) FILTER (isfinite({c})) AS {c}", NUMERIC_FIELDS)}
+    FROM incidents) limits"""
 
 _FILLED_BY_SKEW = """
     if(isfinite({c}), {c}, (
@@ -109,7 +112,8 @@ WITH ratios AS (
            {_RATIO.format("total_force", "total_pop")} AS force_rate_per_pop,
            {_RATIO.format("subject_count", "officer_count")} AS subj_to_off_ratio
     FROM incidents)
-SELECT record_id, {each("least({c}, (SELECT quantile_cont({c}, 0.99) FROM ratios)) AS {c}", _RATIO_NAMES)} FROM ratios"""
+SELECT record_id, {each("least({c}, (SELECT quantile_cont({c}, 0.99) FROM ratios)) AS {c}", _RATIO_NAMES)}
+FROM ratios"""
 
 LOGS_OF_SKEWED = f"""
 WITH filled AS ({_FILLED_CELLS})

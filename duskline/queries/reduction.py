@@ -9,17 +9,12 @@ from duskline.frames import local_frame
 from duskline.operators import density_search, lle, mds
 from duskline.operators.neighbours import APPROXIMATE_REACH, NEIGHBOURS, find_neighbours
 from duskline.operators.pca import fit_pca
-from duskline.operators.points import PointCloud
 from duskline.operators.stress import stress_by_components
 from duskline.plans.reductions import write_reductions
+from duskline.queries.inputs import read_cloud
 from duskline.session import concurrently, new_folder
 from duskline.sources.sinks import write_parquet
-from duskline.sources.tables import VECTOR_SIZE, read_table
-
-
-def read_cloud(spark: SparkSession, data_dir: str) -> PointCloud:
-    """The incident vectors that have all their features, and only finite ones."""
-    return PointCloud(read_table(spark, data_dir, "incident_vectors"), VECTOR_SIZE)
+from duskline.sources.tables import VECTOR_SIZE
 
 
 def compare_reductions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -21,4 +21,5 @@ WITH curve AS (
     FROM ({ALL_PAIRS}) GROUP BY record_id),
 slopes AS (SELECT *, {_GRADIENT.format("k_distance")} AS slope FROM curve WINDOW w AS (ORDER BY position)),
 bends AS (SELECT *, {_GRADIENT.format("slope")} AS bend FROM slopes WINDOW w AS (ORDER BY position))
-SELECT record_id, k_distance, position, row_number() OVER (ORDER BY abs(bend) DESC, position) = 1 AS is_knee FROM bends"""
+SELECT record_id, k_distance, position, row_number() OVER (ORDER BY abs(bend) DESC, position) = 1 AS is_knee
+FROM bends"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duskline.operators.kmeans import read_centres
+from duskline.queries.inputs import read_start_centres
 from duskline.session import new_folder
 from duskline.sources.tables import read_table
 from duskline.streaming import monitors
@@ -45,7 +45,7 @@ def stream_twilight_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_assign_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every arriving incident vector labelled with the nearest stored centre."""
     vectors = _replayed(read_table(spark, data_dir, "incident_vectors"), order="record_id")
-    centres = read_centres(read_table(spark, data_dir, "start_centres"))
+    centres = read_start_centres(spark, data_dir)
     return _caught_up(monitors.cluster_labels(vectors, centres, new_folder(spark, "cluster-labels")))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +19,9 @@ def write_parquet(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def write_summary_csv(summary: DataFrame, path: str, order: str | None = None) -> DataFrame:
+def write_summary_csv(summary: DataFrame, path: str, order: Sequence[str] = ()) -> DataFrame:
     """Write a table of a few rows as one CSV file with a header, and return it read back with its types."""
-    single = summary.repartition(1).sortWithinPartitions(order) if order else summary.coalesce(1)
+    single = summary.repartition(1).sortWithinPartitions(*order) if order else summary.coalesce(1)
     single.write.options(**CSV_OPTIONS).csv(path)
     return read_summary_csv(summary.sparkSession, path, summary.schema)
 

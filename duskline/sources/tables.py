@@ -50,10 +50,6 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def conform(table: DataFrame, schema: str) -> DataFrame:
     """Exactly the columns of ``schema``, with null where the table lacks one or a value does not fit its type."""
-    present = set(table.columns)
-    return table.selectExpr(
-        *(
-            f"try_cast({field.name if field.name in present else 'NULL'} AS {field.dataType.simpleString()}) AS {field.name}"
-            for field in StructType.fromDDL(schema)
-        )
-    )
+    types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
+    values = dict.fromkeys(types, "NULL") | {name: name for name in table.columns}
+    return table.selectExpr(*(f"try_cast({values[name]} AS {kind}) AS {name}" for name, kind in types.items()))

@@ -11,7 +11,7 @@ from duskline.frames import SALT_VALUES
 from duskline.functions import sql
 from duskline.functions.text import base_name
 from duskline.functions.vocabulary import is_event_file
-from duskline.sources.csv_records import parse_files, read_records
+from duskline.sources.csv_records import cell_at, indexes_of, parse_files, read_records
 from duskline.sources.files import csv_files, with_digest
 from duskline.streaming.tables import LiveTable
 
@@ -28,7 +28,7 @@ class FileIngest:
     incidents: LiveTable
 
     def ledger(self) -> DataFrame:
-        """For each distinct content: how often it came, whether it loaded, and the records that the table holds of it."""
+        """For each distinct content: how often it came, whether it loaded, and how many of its records are held."""
         contents = (
             self.deliveries.read()
             .groupBy("content_md5")
@@ -39,17 +39,16 @@ class FileIngest:
 
 
 def ingest_files(arrivals: DataFrame, folder: str) -> FileIngest:
-    """The two tables fed by a stream of ``file_path``, ``content`` and ``received_at``. Their state holds only digests."""
-    named = csv_files(arrivals).withColumn("source_file", base_name(F.col("file_path")))
-    files = with_digest(named.where(is_event_file(F.col("source_file"))))
+    """The two tables fed by a stream of ``file_path``, ``content`` and ``received_at``. State holds only digests."""
+    named = csv_files(arrivals).withColumn("source_file", F.expr(base_name("file_path")))
+    files = with_digest(named.where(is_event_file("source_file")))
     deliveries = parse_files(files).select("file_path", "source_file", "content_md5", "received_at", "defect")
 
     # Streams don't drop duplicates before the shuffle, so a salted first step keeps a flood of copies off one task.
     salted = files.withColumn("salt", F.pmod(F.xxhash64("file_path"), F.lit(SALT_VALUES)))
     fresh = salted.dropDuplicates(["content_md5", "salt"]).dropDuplicates(["content_md5"])
-    names = F.expr("array_distinct(header) AS names")
-    indexes = F.expr("transform(array_distinct(header), name -> int(array_position(header, name)) - 1) AS indexes")
-    records = read_records(fresh, ["content_md5", "source_file", names, indexes]).selectExpr(
-        "content_md5", "source_file", "record_no", "map_from_arrays(names, transform(indexes, i -> get(cells, i))) AS fields"
-    )
+    names = "array_distinct(header)"
+    per_file = ["content_md5", "source_file", f"{names} AS names", f"{indexes_of(names)} AS indexes"]
+    fields = f"map_from_arrays(names, transform(indexes, i -> {cell_at('i')})) AS fields"
+    records = read_records(fresh, per_file).selectExpr("content_md5", "source_file", "record_no", fields)
     return FileIngest(LiveTable(deliveries, f"{folder}/deliveries"), LiveTable(records, f"{folder}/incidents"))

@@ -27,7 +27,7 @@ GAP_BANDS = {"empty": EMPTY_ABOVE, "high": DROP_ABOVE, "flag": FLAG_ABOVE, "low"
 
 def monthly_disparity(stops: DataFrame, population: DataFrame, folder: str) -> LiveTable:
     """Each race's share and disparity index among a department's stops, by the month in which they took place."""
-    month = F.trunc(to_local_time(F.col("incident_date")).cast("date"), "month")
+    month = f"trunc(date({to_local_time('incident_date')}), 'month')"
     dated = with_evaluated(disparity.of_known_race(stops), month_start=month).where("month_start IS NOT NULL")
     shares = disparity.race_shares(dated, ["dept_id", "month_start"], population).where("n_incidents > 0")
     keys = ["dept_id", "month_start", "race"]
@@ -40,14 +40,14 @@ def missing_monitor(reports: DataFrame, folder: str, fields: Sequence[str] = MON
     months = reports.groupBy("dept_id", F.expr("trunc(date(received_at), 'month') AS month_start")).agg(
         *sql.named(n_reports="count(*)", gaps=sql.array(gaps))
     )
-    bands = " ".join(f"WHEN n_missing / n_reports > {sql.literal(low)} THEN '{band}'" for band, low in GAP_BANDS.items())
+    bands = (f"WHEN n_missing / n_reports > {sql.literal(low)} THEN '{band}'" for band, low in GAP_BANDS.items())
     keys = ["dept_id", "month_start", "field"]
     rows = months.select("*", F.inline("gaps")).selectExpr(
         *keys,
         "n_reports",
         "n_missing",
         "100 * n_missing / n_reports AS missing_pct",
-        f"CASE {bands} ELSE 'complete' END AS band",
+        f"CASE {' '.join(bands)} ELSE 'complete' END AS band",
     )
     return LiveTable(rows, folder, keys)
 

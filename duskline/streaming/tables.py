@@ -26,27 +26,30 @@ class LiveTable:
     folder: str
     keys: Sequence[str] = ()
 
+    @property
+    def rows_dir(self) -> str:
+        return f"{self.folder}/rows"
+
     def start(self, every: str | None = None) -> StreamingQuery:
         """Take in what has arrived and stop, or keep doing so at an interval such as ``"5 minutes"``."""
-        rows_dir = f"{self.folder}/rows"
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.changes.writeStream.trigger(**trigger).option("checkpointLocation", f"{self.folder}/checkpoint")
         if not self.keys:
-            return writer.format("parquet").start(rows_dir)
+            return writer.format("parquet").start(self.rows_dir)
 
         def upsert(changed: DataFrame, batch_no: int) -> None:
-            changed.withColumn("_batch", F.lit(batch_no).cast("long")).hint("rebalance").write.mode("append").parquet(rows_dir)
+            changed.withColumn("_batch", F.lit(batch_no).cast("long")).write.mode("append").parquet(self.rows_dir)
 
         return writer.outputMode("update").foreachBatch(upsert).start()
 
     def read(self) -> DataFrame:
         """The table as it stands."""
-        spark, schema, rows_dir = self.changes.sparkSession, self.changes.schema.toNullable().toDDL(), f"{self.folder}/rows"
-        if not exists(spark, rows_dir):
+        spark, schema = self.changes.sparkSession, self.changes.schema.toNullable().toDDL()
+        if not exists(spark, self.rows_dir):
             return local_frame(spark, [], schema)
         if not self.keys:
-            return spark.read.schema(schema).parquet(rows_dir)
-        versions = spark.read.schema(f"{schema}, _batch bigint").parquet(rows_dir)
+            return spark.read.schema(schema).parquet(self.rows_dir)
+        versions = spark.read.schema(f"{schema}, _batch bigint").parquet(self.rows_dir)
         latest = F.max_by(F.struct(*self.changes.columns), "_batch").alias("latest")
         return versions.groupBy(*self.keys).agg(latest).select("latest.*")
 

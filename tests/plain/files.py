@@ -82,7 +82,9 @@ def distinct(files):
 
 
 def source_sheets(files):
-    wanted = [path for path in files if path.endswith(".csv") and "ACS_15" not in path and "metadata" not in path.lower()]
+    wanted = [
+        path for path in files if path.endswith(".csv") and "ACS_15" not in path and "metadata" not in path.lower()
+    ]
     return readable(distinct({path: files[path] for path in wanted}))
 
 

@@ -7,7 +7,9 @@ import pyarrow.parquet as pq
 def stored_points(data_dir):
     """The ids, in order, and the vectors of the valid points."""
     rows = pq.read_table(f"{data_dir}/incident_vectors.parquet").sort_by("record_id").to_pylist()
-    valid = [row for row in rows if len(row["features"] or ()) == 11 and np.isfinite(np.array(row["features"], float)).all()]
+    valid = [
+        row for row in rows if len(row["features"] or ()) == 11 and np.isfinite(np.array(row["features"], float)).all()
+    ]
     return np.array([row["record_id"] for row in valid]), np.array([row["features"] for row in valid])
 
 

@@ -23,7 +23,9 @@ def clean(incidents: pd.DataFrame) -> tuple[pd.DataFrame, list[str]]:
         if share > limit and name not in COORDINATES:
             del table[name]
     numeric = list(table.select_dtypes(float))
-    categorical = [name for name in table.select_dtypes(object) if name not in PROVENANCE and table[name].nunique() < 500]
+    categorical = [
+        name for name in table.select_dtypes(object) if name not in PROVENANCE and table[name].nunique() < 500
+    ]
     for name, share in table.isna().mean().items():
         if 0.05 < share <= 0.25:
             table[f"{name}_was_missing"] = table[name].isna().astype(int)

@@ -59,7 +59,9 @@ def test_refining_the_stored_centres_follows_lloyd_step_by_step(spark, any_data_
     (ids, vectors), (names, start) = plain.stored_points(any_data_dir), plain.stored_centres(any_data_dir)
     centres, iterations = plain.lloyd(vectors, start)
     apart = plain.distances(vectors, centres)
-    expected = pd.DataFrame({"id": ids, "cluster": names[apart.argmin(axis=1)], "d": apart.min(axis=1), "n": iterations})
+    expected = pd.DataFrame(
+        {"id": ids, "cluster": names[apart.argmin(axis=1)], "d": apart.min(axis=1), "n": iterations}
+    )
     assert_same_rows(clustering.kmeans_from_start_centres(spark, any_data_dir), expected)
 
 
@@ -146,3 +148,12 @@ def test_equal_heights_merge_the_lowest_pair_first():
     assert [merge[:2] for merge in merges] == [(0, 3), (1, 2), (1, 4), (0, 1)]
     assert ward.cut_height(merges, 7) == merges[-1].height
     assert ward.ward_merges(np.zeros((1, 2)), np.ones(1)) == []
+
+
+def test_the_heights_of_the_incident_tree_are_the_inertia_that_its_cuts_add(spark, data_dir):
+    _, vectors = plain.stored_points(data_dir)
+    merges = sorted(clustering.ward_incident_tree(spark, data_dir).collect())
+    cuts = by_record(clustering.ward_clusters(spark, data_dir))
+    added = -np.diff([plain.inertia(vectors, cuts[f"cluster_{k}"]) for k in range(3, 8)])
+    assert [merges[-k].height ** 2 / 2 for k in range(3, 7)] == pytest.approx(added)
+    assert merges[-1].n_points == len(vectors) and merges[-7].height < merges[0].cut_height < merges[-6].height

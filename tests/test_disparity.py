@@ -24,7 +24,9 @@ def population(spark):
 @pytest.fixture(scope="module")
 def places(spark):
     rows = [("d", 44.98, -93.27, "America/Chicago"), ("polar", 78.2, 15.6, "Arctic/Longyearbyen")]
-    return table_of(spark, "departments", [dict(zip(("dept_id", "latitude", "longitude", "time_zone"), row)) for row in rows])
+    return table_of(
+        spark, "departments", [dict(zip(("dept_id", "latitude", "longitude", "time_zone"), row)) for row in rows]
+    )
 
 
 def events(spark, table, *groups):
@@ -33,7 +35,9 @@ def events(spark, table, *groups):
 
 
 def test_the_gap_counts_races_without_a_share_but_not_unknown_ones(spark, population):
-    stops = events(spark, "vehicle_stops", *((n, {"subject_race": race}) for n, race in [(1, "W"), (2, " b"), (1, "H"), (9, None)]))
+    stops = events(
+        spark, "vehicle_stops", *((n, {"subject_race": race}) for n, race in [(1, "W"), (2, " b"), (1, "H"), (9, None)])
+    )
     assert_same_rows(
         disparity.population_gap(stops, population).drop("dept_id", "pop_pct"),
         [
@@ -57,8 +61,12 @@ def test_cells_of_five_reports_are_hidden_but_count_overall(spark):
 
 
 def test_an_absent_race_has_index_zero_and_an_empty_class_none(spark, population):
-    arrests = events(spark, "arrests", (3, {"subject_race": "B", "incident_reason": "Gambling"}), (1, {"subject_race": "W"}))
-    assert_same_rows(disparity.discretion_index(arrests, population), [("d", "Black", None, 5.0, 3), ("d", "White", None, 0.0, 1)])
+    arrests = events(
+        spark, "arrests", (3, {"subject_race": "B", "incident_reason": "Gambling"}), (1, {"subject_race": "W"})
+    )
+    assert_same_rows(
+        disparity.discretion_index(arrests, population), [("d", "Black", None, 5.0, 3), ("d", "White", None, 0.0, 1)]
+    )
 
 
 def test_perfect_and_degenerate_lines(spark):
@@ -96,16 +104,26 @@ def test_years_need_a_hundred_records_and_a_handover_year_counts_twice(spark, po
 
 def test_the_grid_rounds_down_and_leaves_out_unusable_places(spark):
     spots = [("0.001", "-0.001"), ("0", "5"), ("north", "5"), (None, "5"), ("1e17", "5"), ("5", "-72057594037927936")]
-    arrests = events(spark, "arrests", *((1, {"subject_race": "W", "location_latitude": y, "location_longitude": x}) for y, x in spots))
+    arrests = events(
+        spark,
+        "arrests",
+        *((1, {"subject_race": "W", "location_latitude": y, "location_longitude": x}) for y, x in spots),
+    )
     grid = geography.density_grid(geography.mappable_events(events(spark, "force_reports"), arrests))
     assert_same_rows(grid.select("cell_y", "cell_x"), [(0, -1), (640, -(2**63))])
 
 
 def test_sunset_is_on_the_local_clock_and_absent_in_polar_summer(spark, places):
-    days = [("d", date(2015, 6, 21)), ("d", date(2015, 12, 21)), ("polar", date(2015, 6, 21)), ("nowhere", date(2015, 6, 21))]
+    days = [
+        ("d", date(2015, 6, 21)),
+        ("d", date(2015, 12, 21)),
+        ("polar", date(2015, 6, 21)),
+        ("nowhere", date(2015, 6, 21)),
+    ]
     found = twilight.with_sunset(local_frame(spark, days, "dept_id string, stop_date date"), places)
     summer, winter = sorted(row.sunset_local for row in found.collect())
-    assert abs(summer - datetime(2015, 6, 21, 21, 3)) + abs(winter - datetime(2015, 12, 21, 16, 34)) < timedelta(minutes=2)
+    error = abs(summer - datetime(2015, 6, 21, 21, 3)) + abs(winter - datetime(2015, 12, 21, 16, 34))
+    assert error < timedelta(minutes=2)
 
 
 def test_the_edges_of_the_twilight_window(spark, places):
@@ -121,7 +139,9 @@ def test_the_edges_of_the_twilight_window(spark, places):
 
 def test_yates_correction_stops_at_zero_and_needs_all_margins(spark):
     tables = [("clear", 10, 20, 30, 10), ("even", 10, 10, 10, 11), ("day only", 4, 6, 0, 0)]
-    found = twilight.darkness_test(local_frame(spark, tables, TWO_BY_TWO)).select("dept_id", "chi_squared", "odds_ratio")
+    found = twilight.darkness_test(local_frame(spark, tables, TWO_BY_TWO)).select(
+        "dept_id", "chi_squared", "odds_ratio"
+    )
     assert_same_rows(found, [("clear", 70 * 465**2 / 1200**2, 1 / 6), ("even", 0.0, 1.1), ("day only", None, None)])
 
 
@@ -134,7 +154,15 @@ def assert_minimises_the_penalised_loss(model, day_white, day_black, dark_white,
 
 
 def test_the_odds_model_copes_with_separated_lopsided_and_huge_tables(spark):
-    tables = [(10, 20, 30, 10), (5, 0, 0, 5), (0, 5, 5, 0), (4, 6, 0, 0), (0, 0, 1, 3), (1, 0, 10**6, 1), (10**11, 2, 3, 10**10)]
+    tables = [
+        (10, 20, 30, 10),
+        (5, 0, 0, 5),
+        (0, 5, 5, 0),
+        (4, 6, 0, 0),
+        (0, 0, 1, 3),
+        (1, 0, 10**6, 1),
+        (10**11, 2, 3, 10**10),
+    ]
     rows = [(str(i), *table) for i, table in enumerate([*tables, (3, 0, 4, 0)])]
     models = sorted(twilight.darkness_odds(local_frame(spark, rows, TWO_BY_TWO)).collect())
     for model, table in zip(models, tables, strict=True):

@@ -5,20 +5,21 @@ from datetime import datetime
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from duskline.frames import local_frame
 from duskline.functions import sql, statistics, text, vocabulary
 
 
 def evaluate(spark, function, values, kind="string"):
-    results = local_frame(spark, zip(values), f"value {kind}").select("value", function(F.col("value")))
+    results = local_frame(spark, zip(values), f"value {kind}").selectExpr("value", function("value"))
     return dict(results.collect())
 
 
 def test_numbers(spark):
     expected = {"31": 31, " -0.5 ": -0.5, "2.5e1": 25, "+.5": 0.5, "5.": 5, "1E-400": 0}
-    others = ["20-29", "41,2075", "NaN", "inf", "Infinity", "1e999", "9" * 400, "1d", "0x10", "\t1", "1\n", "٣", ".", "", None]
+    others = [
+        "20-29", "41,2075", "NaN", "inf", "Infinity", "1e999", "9" * 400, "1d", "0x10", "\t1", "1\n", "٣", ".", "", None
+    ]
     expected |= dict.fromkeys(others)
     assert evaluate(spark, text.to_number, expected) == expected
 
@@ -31,7 +32,9 @@ def test_dates_are_clock_times_that_never_roll_over(spark):
         "2017-10-15 0:30": datetime(2017, 10, 15, 0, 30),
     }
     impossible = ["2015-02-29", "2/30/2016", "13/1/2010", "0/1/2010", "1/1/2010 24:00", "1/1/2010 1:60", "0000-01-01"]
-    misshapen = ["2010-1-5", "1/1/201", "1/1/2010 1:5", "1/1/2010  1:05", "2010-01-05T01:00", "2010", "2010-01-05\n", "", None]
+    misshapen = [
+        "2010-1-5", "1/1/201", "1/1/2010 1:5", "1/1/2010  1:05", "2010-01-05T01:00", "2010", "2010-01-05\n", "", None
+    ]
     expected |= dict.fromkeys([*impossible, "1/1/2010 23:59:60", *misshapen])
     assert evaluate(spark, text.to_local_time, expected) == expected
 
@@ -50,17 +53,19 @@ def test_the_three_race_vocabularies(spark):
         None: ("Unknown", "Other/Unknown", None),
     }
     readers = (vocabulary.disparity_race, vocabulary.coverage_bucket, vocabulary.feature_race)
-    assert evaluate(spark, lambda race: F.struct(*(read(race) for read in readers)), expected) == expected
+    assert evaluate(spark, lambda race: f"struct({', '.join(read(race) for read in readers)})", expected) == expected
 
 
 def test_the_first_matching_marker_gives_a_file_its_type(spark):
-    expected = {"x_uof-ois.csv": "Use of Force", "Force_Stops": "Vehicle Stops", "Noise": "Officer-Involved", "x": "Other"}
+    expected = {
+        "x_uof-ois.csv": "Use of Force", "Force_Stops": "Vehicle Stops", "Noise": "Officer-Involved", "x": "Other"
+    }
     assert evaluate(spark, vocabulary.incident_type, expected) == expected
 
 
 def test_the_chi_squared_tail_is_precise_everywhere(spark):
     values = [0.0, 1e-12, 0.3, 3.89, 5.999, 6.0, 25.0, 400.0, 1e9]
-    found = evaluate(spark, lambda _: F.expr(statistics.chi_squared_tail("value")), values, "double")
+    found = evaluate(spark, statistics.chi_squared_tail, values, "double")
     assert found == pytest.approx({x: math.erfc(math.sqrt(x / 2)) for x in values}, rel=1e-12, abs=0)
 
 
@@ -72,13 +77,13 @@ def test_student_probabilities_match_the_integrated_density(spark, degrees):
         return 1 - scale * np.trapezoid((1 + grid**2 / degrees) ** (-(degrees + 1) / 2), grid)
 
     values = [0.0, -0.7, 2.5, 11.0]
-    found = evaluate(spark, lambda _: F.expr(statistics.student_t_two_sided("value", str(degrees))), values, "double")
+    found = evaluate(spark, lambda t: statistics.student_t_two_sided(t, str(degrees)), values, "double")
     assert found == pytest.approx({t: integrated(t) for t in values}, abs=1e-9)
 
 
 def test_halves_round_to_even_despite_binary_noise(spark):
     expected = {0.125: 0.12, 0.135: 0.14, 2.675: 2.68, 100 * 7 / 200 / 2.8 / 10: 0.12, 0.1251: 0.13}
-    assert evaluate(spark, lambda _: F.expr(statistics.round_half_even("value", 2)), expected, "double") == expected
+    assert evaluate(spark, lambda value: statistics.round_half_even(value, 2), expected, "double") == expected
 
 
 def test_literals_read_back_exactly(spark):

@@ -32,7 +32,9 @@ def test_each_step_of_the_study_feeds_the_next(spark, small_data_dir, study):
     assert records.index.tolist() == cleaned["record_id"].tolist()
     assert [row.model for row in rows] == list(LABEL_COLUMNS)
     for row in rows:
-        assert (row.n_raw, row.n_clustered, row.n_features, row.n_components) == (len(loaded), *kept.shape, scores.shape[1])
+        assert (row.n_raw, row.n_clustered, row.n_features, row.n_components) == (
+            len(loaded), *kept.shape, scores.shape[1]
+        )
         labels = records[LABEL_COLUMNS[row.model]]
         assert row.n_clusters == labels.nunique()
         if row.n_clusters > 1:

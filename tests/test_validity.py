@@ -127,8 +127,12 @@ def test_stability_of_the_stored_vectors(spark, any_data_dir):
     rounds = clustering.bootstrap_stability(spark, any_data_dir).toPandas()
     assert sorted(rounds["round_no"]) == list(range(1, 11)) and rounds["n_sampled"].nunique() > 1
     assert rounds["n_sampled"].to_numpy() == pytest.approx(0.8 * len(vectors), abs=2 * np.sqrt(len(vectors)) + 1)
-    assert rounds["inertia"].mean() == pytest.approx(0.8 * plain.inertia(vectors, plain.best_kmeans(vectors, 7)), rel=0.1)
-    assert rounds.loc[0, ["mean_ari", "sd_ari"]].tolist() == pytest.approx([rounds["ari"].mean(), rounds["ari"].std(ddof=0)])
+    assert rounds["inertia"].mean() == pytest.approx(
+        0.8 * plain.inertia(vectors, plain.best_kmeans(vectors, 7)), rel=0.1
+    )
+    assert rounds.loc[0, ["mean_ari", "sd_ari"]].tolist() == pytest.approx(
+        [rounds["ari"].mean(), rounds["ari"].std(ddof=0)]
+    )
 
 
 def test_information_criteria_of_the_stored_vectors(spark, any_data_dir):
