@@ -47,6 +47,7 @@ class Cells:
 
     @property
     def count(self) -> int:
+        """The number of cells."""
         return int(self.first_cells[-1])
 
     def leaf_of(self, cells: np.ndarray) -> np.ndarray:

@@ -17,7 +17,7 @@ NEVER_NULL = {"record_id", "source_file", "dept_id", "received_at"}
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with daylight saving, on which no result may depend."""
+    """A session that retries a failed task once, in a zone with daylight saving on which no result may depend."""
     settings = {
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
@@ -25,7 +25,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    session = build_session("local[8]", settings)
+    session = build_session("local[8,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
