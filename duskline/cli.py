@@ -19,6 +19,7 @@ from duskline.plans.study import run_study
 from duskline.session import build_session
 from duskline.sources.csv_records import AliasPolicy
 from duskline.sources.files import read_delivery
+from duskline.sources.tables import has_table
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -50,7 +51,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--alias-rows", choices=policies, default="detect", help="when to drop a file's first record")
     load.set_defaults(job=_load)
 
-    report = jobs.add_parser("report", parents=[folders], help="write the disparity tables from the standard tables")
+    report = jobs.add_parser("report", parents=[folders], help="write the disparity tables, from tables or raw files")
     report.set_defaults(job=_report)
 
     clusters = jobs.add_parser("clusters", help="describe the clusters of a saved run without recomputing it")
@@ -69,7 +70,10 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return write_report(ReportInputs.read(spark, options.data_dir), options.output_dir)
+    if has_table(spark, options.data_dir, "incidents"):
+        return write_report(ReportInputs.read(spark, options.data_dir), options.output_dir)
+    load = load_incidents(read_delivery(spark, options.data_dir), f"{options.output_dir}/load")
+    return write_report(ReportInputs.from_incidents(load.incidents, options.data_dir), options.output_dir)
 
 
 def _clusters(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

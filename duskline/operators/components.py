@@ -32,6 +32,7 @@ def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
 
 
 def _components(edges: DataFrame, max_task_edges: int, level: int) -> DataFrame:
+    """Solve a small graph in tasks; otherwise merge nodes into heads, solve the graph of heads, and expand it."""
     ordered = edges.where("left != right").selectExpr("graph", "least(left, right) left", "greatest(left, right) right")
     links = checkpoint(ordered.distinct())
     if links.count() <= max_task_edges:
@@ -53,6 +54,7 @@ def _components(edges: DataFrame, max_task_edges: int, level: int) -> DataFrame:
 
 
 def _components_in_task(links: pa.Table) -> pa.Table:
+    """The roots of one graph that is small enough for memory."""
     nodes, ends = np.unique([links["left"].to_numpy(), links["right"].to_numpy()], return_inverse=True)
     roots = np.arange(len(nodes))
     unite(roots, *ends.reshape(2, -1))

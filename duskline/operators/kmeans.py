@@ -63,6 +63,7 @@ class KMeansFit:
 
     @classmethod
     def from_tally(cls, sites: np.ndarray, sizes: np.ndarray, offsets: np.ndarray, squares: np.ndarray) -> KMeansFit:
+        """The fit whose clusters have these sizes, summed offsets from their sites and summed squared offsets."""
         moves = offsets / np.where(sizes > 0, sizes, 1)[:, None]
         return cls(sites, sizes, sites + moves, float((squares - sizes * squared_norms(moves)).clip(0).sum()))
 
@@ -220,6 +221,8 @@ def _tally(block: Block, sites: np.ndarray, labels: np.ndarray) -> tuple[np.ndar
 
 
 def _tally_all(fits: Sequence[tuple[Callable[[Block], Block], np.ndarray]]) -> Callable[[Block], list]:
+    """A summary of a block with one tally for each view and its sites. Each view is computed once."""
+
     def summarise(block: Block) -> list:
         seen = {view: view(block) for view in {view for view, _ in fits}}
         return [_tally(seen[view], sites, _nearest(seen[view].vectors, sites)) for view, sites in fits]

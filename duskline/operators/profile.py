@@ -39,6 +39,7 @@ class Gaps:
     coordinates: tuple[str, ...]
 
     def share(self, column: str) -> float:
+        """The fraction of the rows that miss a column."""
         return self.n_missing[column] / max(self.n_rows, 1)
 
     def action(self, column: str) -> str:

@@ -45,11 +45,14 @@ class _Bracket:
 
 @dataclass(frozen=True)
 class _Histogram:
+    """The smallest value, the largest value and the count of each bin, in rising order."""
+
     lows: np.ndarray
     highs: np.ndarray
     counts: np.ndarray
 
     def bracket(self, rank: int) -> _Bracket:
+        """The bin that holds the value of this rank."""
         ends = self.counts.cumsum()
         i = np.searchsorted(ends, rank, side="right")
         return _Bracket(float(self.lows[i]), float(self.highs[i]), int(rank - ends[i] + self.counts[i]))
@@ -81,7 +84,7 @@ def exact_quantiles(frame: DataFrame, values: Mapping[str, str], shares: Sequenc
 
 
 def approximate_quantiles(
-    frame: DataFrame, columns: Sequence[str], shares: Sequence[float], rank_error: float = 0.0001
+    frame: DataFrame, columns: Sequence[str], shares: Sequence[float], rank_error: float = 0.0005
 ) -> DataFrame:
     """Per column, ``n_values`` and an array of ``quantiles`` of its finite values, from one pass of sketches."""
     sketch = F.percentile_approx("value", list(shares), math.ceil(1 / rank_error))
@@ -106,6 +109,7 @@ def finite_series(frame: DataFrame, values: Sequence[str]) -> DataFrame:
 def _narrow(
     frame: DataFrame, values: Mapping[str, str], brackets: Mapping[tuple[str, int], _Bracket]
 ) -> dict[tuple[str, int], _Bracket]:
+    """One scan that shrinks every bracket to one of its bins. Ranks in the same bracket share a histogram."""
     sharing = defaultdict(list)
     for key, bracket in brackets.items():
         sharing[values[key[0]], bracket.low, bracket.high].append(key)
@@ -122,6 +126,7 @@ def _narrow(
 
 
 def _histograms(frame: DataFrame, values: Sequence[str], rising_bin: str) -> list[_Histogram]:
+    """A histogram of each expression, by a bin number that never falls as ``value`` rises."""
     if not values:
         return []
     bins = (

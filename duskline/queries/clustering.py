@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 from duskline.frames import local_frame, summary_frame
 from duskline.operators import cluster_summaries, kmeans, mixture, selection, silhouette, validity, ward
 from duskline.operators.dbscan import Density, dbscan
-from duskline.operators.density_search import search_density, usual_min_points
 from duskline.operators.neighbours import find_neighbours
 from duskline.operators.partitions import Partitions, describe_partitions
 from duskline.operators.pca import fit_pca
+from duskline.plans import clustering as jobs
 from duskline.plans import runs
-from duskline.plans.clustering import final_kmeans, final_mixture, write_cluster_count, write_contest
 from duskline.queries.inputs import read_cloud, read_start_centres
-from duskline.session import new_folder
+from duskline.session import concurrently, new_folder
 from duskline.sources.sinks import write_parquet, write_summary_csv
 from duskline.sources.tables import VECTOR_SIZE, read_table
 
@@ -27,12 +26,16 @@ RECORDED_CATEGORIES = ("source_file", "incident_reason", "subject_race")
 
 def choose_cluster_count(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Five criteria for each number of clusters from three to seven, their votes, and the winner. Writes them too."""
-    return write_cluster_count(read_cloud(spark, data_dir), _folder(spark, output_dir)).metrics
+    return jobs.write_cluster_count(read_cloud(spark, data_dir), _folder(spark, output_dir)).metrics
 
 
 def compare_cluster_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Four kinds of clustering ranked by three validity indices. Writes their labels and the champion."""
-    return write_contest(read_cloud(spark, data_dir), PATTERNS, _folder(spark, output_dir)).comparison
+    cloud, folder = read_cloud(spark, data_dir), _folder(spark, output_dir)
+    models, density = concurrently(
+        spark, lambda: jobs.write_models_of_k(cloud, PATTERNS, folder), lambda: jobs.best_density_clusters(cloud)
+    )
+    return jobs.write_contest(models, density, folder).comparison
 
 
 def gap_statistic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +53,7 @@ def bootstrap_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 def kmeans_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every incident's cluster among seven by k-means, and its distance to that cluster's mean. Writes the centres."""
     cloud = read_cloud(spark, data_dir)
-    fit = final_kmeans(cloud, PATTERNS)
+    fit = jobs.final_kmeans(cloud, PATTERNS)
     centres = kmeans.centres_table(spark, dict(enumerate(fit.means.tolist())))
     write_parquet(centres, f"{_folder(spark, output_dir)}/kmeans_centres")
     return kmeans.with_cluster_and_distance(cloud, fit).drop("features")
@@ -66,7 +69,7 @@ def kmeans_from_start_centres(spark: SparkSession, data_dir: str) -> DataFrame:
 def gmm_tied_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every incident's cluster, confidence and density under seven Gaussians of one covariance. Writes the model."""
     cloud = read_cloud(spark, data_dir)
-    model = final_mixture(cloud, PATTERNS)
+    model = jobs.final_mixture(cloud, PATTERNS)
     write_parquet(model.to_table(spark), f"{_folder(spark, output_dir)}/mixture")
     return mixture.memberships(cloud, model).withColumn("cluster", F.col("cluster").cast("int"))
 
@@ -104,8 +107,7 @@ def dbscan_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dbscan_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Six density settings around an automatic radius, and the best valid one. Writes that one's labels."""
-    graph = find_neighbours(read_cloud(spark, data_dir).points, usual_min_points(VECTOR_SIZE))
-    search = search_density(graph, VECTOR_SIZE)
+    search = jobs.best_density_clusters(read_cloud(spark, data_dir))
     write_parquet(search.labels, f"{_folder(spark, output_dir)}/density_labels")
     return search.settings
 
@@ -174,6 +176,7 @@ def save_and_reload_run(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points with the id of their nearest stored centre as ``cluster``."""
     return kmeans.assign_to_centres(read_cloud(spark, data_dir).points, read_start_centres(spark, data_dir))
 
 

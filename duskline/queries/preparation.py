@@ -109,7 +109,7 @@ def impute_category_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     incidents = _incidents(spark, data_dir)
     columns = profile.string_columns(incidents)
     strings = incidents.select("record_id", *map(sql.quoted, columns))
-    return imputation.fill_categories(strings, profile.count_levels(strings, columns))
+    return imputation.fill_nulls(strings, imputation.modes(profile.count_levels(strings, columns)))
 
 
 def fill_nonfinite_with_median(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -179,9 +179,11 @@ def _incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The incidents with only their id and numeric columns."""
     incidents = _incidents(spark, data_dir)
     return incidents.select("record_id", *map(sql.quoted, profile.numeric_columns(incidents)))
 
 
 def _deliver(table: DataFrame, output_dir: str | None, name: str) -> DataFrame:
+    """Write a step's by-product under its name, and return it as read from there."""
     return write_parquet(table, f"{output_dir or new_folder(table.sparkSession, 'preparation')}/{name}")

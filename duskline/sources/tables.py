@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from duskline.frames import local_frame
+from duskline.sources.folders import exists
+
 VECTOR_SIZE = 11
 EVENT_TABLES = ("vehicle_stops", "force_reports", "arrests")
 
@@ -43,6 +46,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether a folder holds the table."""
+    return exists(spark, f"{data_dir}/{name}.parquet")
+
+
+def read_table_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An optional table: without rows if the folder lacks it."""
+    if has_table(spark, data_dir, name):
+        return read_table(spark, data_dir, name)
+    return local_frame(spark, [], SCHEMAS[name])
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several tables of one folder, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]

@@ -28,6 +28,7 @@ class LiveTable:
 
     @property
     def rows_dir(self) -> str:
+        """Where the table's Parquet files lie."""
         return f"{self.folder}/rows"
 
     def start(self, every: str | None = None) -> StreamingQuery:

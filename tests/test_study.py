@@ -1,5 +1,6 @@
 """The whole study, saved runs, and the command line."""
 
+import shutil
 from pathlib import Path
 
 import pandas as pd
@@ -68,6 +69,14 @@ def test_the_command_line_studies_a_sample_of_a_bare_folder_with_copies(spark, s
     assert "Agglomerative" in printed and "centroid_pc1" in printed
 
 
+def test_the_command_line_reports_on_raw_files_as_the_study_does(spark, small_data_dir, study, tmp_path):
+    for table in ("csv_files", "departments", "population_shares"):
+        shutil.copy(f"{small_data_dir}/{table}.parquet", tmp_path)
+    cli.main(["report", "--data-dir", str(tmp_path), "--output-dir", f"{tmp_path}/out"])
+    folders = (f"{tmp_path}/out", f"{study[1]}/report")
+    assert_same_rows(*(spark.read.parquet(f"{folder}/headline_figures") for folder in folders))
+
+
 def test_the_command_line_reports_an_empty_folder_plainly(spark, tmp_path, capsys):
     with pytest.raises(SystemExit, match="1"):
         cli.main(["load", "--data-dir", str(tmp_path), "--output-dir", f"{tmp_path}/out"])
