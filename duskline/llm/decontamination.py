@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from duskline.arrays import to_batch
-from duskline.llm import ragged
 from duskline.llm.batches import text_slices
 from duskline.llm.joins import row_key, salted_join, without_keys
 from duskline.llm.words import ASCII_NON_ALPHANUMERIC, Words, ngram_hashes, split_words

@@ -130,9 +130,8 @@ def checksum(candidate: Candidate) -> int:
 
 def strict_form(candidate: Candidate) -> int:
     """Whether the value is written in the usual way."""
-    if candidate.kind not in STRICT_FORMS:
-        return 0
-    return _vote(len(candidate.value) <= MAX_VALUE_CHARS and re.fullmatch(STRICT_FORMS[candidate.kind], candidate.value))
+    form = STRICT_FORMS.get(candidate.kind)
+    return _vote(len(candidate.value) <= MAX_VALUE_CHARS and re.fullmatch(form, candidate.value)) if form else 0
 
 
 def stands_alone(candidate: Candidate) -> int:

@@ -26,7 +26,7 @@ _DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_ids", "<i8")])
 
 
 def to_planes(ids: np.ndarray, plane_bits: int) -> list[np.ndarray]:
-    """The byte planes (``plane_bits`` 8) or packed bit planes (1) of a block, lowest first, without all-zero top ones."""
+    """A block's byte planes (``plane_bits`` 8) or packed bit planes (1), from the lowest to the last in use."""
     shifts = range(0, int(ids.max()).bit_length(), plane_bits)
     planes = [(ids >> shift).astype(np.uint8) for shift in shifts]
     return planes if plane_bits == 8 else [np.packbits(plane & 1) for plane in planes]

@@ -30,7 +30,8 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is quoted from the ``benchmark``, and from which items."""
-    found = decontamination.find_contamination(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    benchmark = read_table(spark, data_dir, "benchmark")
+    found = decontamination.find_contamination(read_documents(spark, data_dir), benchmark)
     digest = "sha2(array_join(sort_array(CAST(item_ids AS array<string>)), ','), 256) AS items_sha256"
     return found.selectExpr("doc_id", "n_words", "n_hit", "bigint(size(item_ids)) AS n_items", digest, "contaminated")
 
@@ -39,7 +40,8 @@ def stored_token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     """Write the corpus to a new token store, and give each document's place and checksum as read back from it."""
     folder, tokenizer = new_folder(spark, "token-store"), tokenizer_file(BYTE_TOKENIZER, tokenizer_dir)
     token_store.write_store(read_table(spark, data_dir, "documents"), tokenizer, folder, END_ID)
-    return token_store.read_store(spark, folder).selectExpr("doc_id", "start", "n_tokens", "crc32(token_ids) AS ids_crc32")
+    stored = token_store.read_store(spark, folder)
+    return stored.selectExpr("doc_id", "start", "n_tokens", "crc32(token_ids) AS ids_crc32")
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

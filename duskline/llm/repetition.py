@@ -77,10 +77,11 @@ def measure_texts(texts: pa.Array) -> list[np.ndarray]:
     line_keys = ragged.owners_of(line_bounds) << 32 | lines.flatten().dictionary_encode().indices.to_numpy()
     is_duplicate = line_chars > 0
     is_duplicate[np.unique(line_keys, return_index=True)[1]] = False
+    is_symbol = np.isin(range(256), list(SYMBOLS))[words.data]
     figures = {
         "n_words": words.counts(),
         "word_chars": word_chars,
-        "n_symbols": np.diff(_counts_before(np.isin(range(256), list(SYMBOLS))[words.data], words.starts[words.bounds])),
+        "n_symbols": np.diff(_counts_before(is_symbol, words.starts[words.bounds])),
         "n_dup_lines": ragged.sums(is_duplicate, line_bounds),
     }
     figures["dup_line_share"] = figures["n_dup_lines"] / np.maximum(ragged.sums(line_chars > 0, line_bounds), 1)

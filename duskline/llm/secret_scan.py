@@ -51,7 +51,7 @@ def find_secrets(documents: DataFrame, allow_list: Sequence[str] = ALLOW_LIST) -
 
 
 def redact_secrets(documents: DataFrame, allow_list: Sequence[str] = ALLOW_LIST, mask: str = MASK) -> DataFrame:
-    """The same rows and columns with secrets masked in ``text``, and ``n_chars``, if there, adjusted where it changed."""
+    """The same rows and columns with secrets masked in ``text``, and any ``n_chars`` adjusted where it changed."""
     text, name = F.col("text"), unused_name(documents, "clean_text")
     changes = {"text": F.col(name)}
     if "n_chars" in documents.columns:

@@ -23,7 +23,7 @@ BLOCKS_PER_TASK = 8
 
 
 def list_token_files(spark: SparkSession, folder: str, pattern: str = "*.bin") -> DataFrame:
-    """The ``uri`` and ``n_bytes`` of the matching files under a folder, leaving out those that Spark takes as hidden."""
+    """The ``uri`` and ``n_bytes`` of the matching files under a folder, but for those Spark takes as hidden."""
     files = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True).load(folder)
     return files.selectExpr("_metadata.file_path AS uri", "length AS n_bytes")
 
@@ -58,7 +58,8 @@ def count_tokens(files: DataFrame, separator: int, dtype: str = "<u2", block_ids
         "i < size(separators) AS terminated",
         "i IN (0, size(separators)) AS at_edge",
     )
-    stitched = fragments.where("at_edge").groupBy("document").agg(F.min("start"), F.sum("n_tokens"), F.max("terminated"))
+    at_edges = fragments.where("at_edge").groupBy("document")
+    stitched = at_edges.agg(F.min("start"), F.sum("n_tokens"), F.max("terminated"))
     return fragments.where("NOT at_edge").drop("at_edge").union(stitched).where("terminated OR n_tokens > 0")
 
 

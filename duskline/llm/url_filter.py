@@ -36,7 +36,7 @@ class Rule(NamedTuple):
 def judge_urls(
     pages: DataFrame, block_list: DataFrame, rules: Sequence[Rule] = (), max_blocks: int = MAX_BLOCKS
 ) -> DataFrame:
-    """For each page (``page_id``, ``url``): ``host``, ``path``, ``canonical_url``, ``listed``, ``rule`` and ``verdict``.
+    """For each ``page_id`` and ``url``: ``host``, ``path``, ``rule``, ``verdict``, ``canonical_url`` and ``listed``.
 
     The longest fitting rule decides, and of equally long ones a blocking one. Without a rule, a page is blocked if its
     canonical URL is that of a ``url`` in ``block_list``. A URL that is null or lacks ``://`` has an empty host and path

@@ -5,6 +5,7 @@ import random
 import pyarrow.parquet as pq
 
 from duskline.frames import local_frame
+from tests.support import rows_of
 
 # Names that the operators use for results or working columns.
 CLASHING = [
@@ -56,7 +57,7 @@ def documents_of(spark, rows):
 
 def stored_rows(data_dir: str, table: str = "documents", columns=("doc_id", "text")) -> list[tuple]:
     """Some columns of a stored table."""
-    return list(zip(*pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns)).to_pydict().values(), strict=True))
+    return rows_of(pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns)))
 
 
 def ascii_lower(text: str | None) -> str:

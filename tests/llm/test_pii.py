@@ -55,8 +55,8 @@ def plain_spans(text):
 
 
 def sentences(seed, repeats):
-    rng = random.Random(seed)
-    filled = [(re.sub("#", lambda _: rng.choice("234567"), form), kind) for form, kind in [*TEMPLATES.items()] * repeats]
+    rng, templates = random.Random(seed), [*TEMPLATES.items()] * repeats
+    filled = [(re.sub("#", lambda _: rng.choice("234567"), form), kind) for form, kind in templates]
     return [(i, f"{prose(20, i)} {text}") for i, (text, _) in enumerate(filled)], [kind for _, kind in filled]
 
 

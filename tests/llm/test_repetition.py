@@ -13,6 +13,8 @@ from duskline.llm.repetition import COUNTS, LIMITS, judge_repetition, measure_te
 from tests.llm.corpus import documents_of, prose, stored_rows
 from tests.support import assert_same_rows, rows_of
 
+FRAGMENTS = ["a ", "é#\n", "a b c ", "a " * 6, "\n", "\t", "😀"]
+
 
 def words_of(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text)
@@ -42,7 +44,7 @@ def brute_force(text):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(["a ", "é#\n", "a b c ", "a " * 6, "\n", "\t", "😀"])).map("".join), min_size=1))
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1))
 def test_measures_of_texts_side_by_side_equal_brute_force(texts):
     for text, measures in zip(texts, zip(*measure_texts(pa.array(texts)), strict=True), strict=True):
         assert list(measures) == pytest.approx(brute_force(text))
@@ -61,7 +63,8 @@ def test_the_query_equals_brute_force(spark, corpus_dir):
 
 def test_limits_are_inclusive_and_reasons_are_named(spark):
     unique = [" ".join(f"w{line}x{i}" for i in range(9)) for line in range(6)]
-    rows = [(1, prose(19, 1)), (2, prose(20, 1)), (3, "\n".join(unique + ["a"] * 4)), (4, "\n".join(unique + ["a"] * 5))]
+    rows = [(1, prose(19, 1)), (2, prose(20, 1))]
+    rows += [(3, "\n".join(unique + ["a"] * 4)), (4, "\n".join(unique + ["a"] * 5))]
     judged = judge_repetition(documents_of(spark, rows), keep=["doc_id", "kept", "n_words", "odd.name"])
     assert sorted(rows_of(judged["doc_id", "base_failed", "exceeded", "kept"])) == [
         (1, True, [], False), (2, False, [], True), (3, False, [], True), (4, False, ["dup_line_share"], False)

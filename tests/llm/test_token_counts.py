@@ -26,7 +26,8 @@ def write_files(folder, ids, cuts, dtype):
 
 
 @pytest.mark.parametrize(
-    ("dtype", "separator", "block_ids", "ending"), [("<u2", 0, 1, [0]), ("<u2", 256, 7, [5, 5]), ("<u4", 70_000, 64, [])]
+    ("dtype", "separator", "block_ids", "ending"),
+    [("<u2", 0, 1, [0]), ("<u2", 256, 7, [5, 5]), ("<u4", 70_000, 64, [])],
 )
 def test_documents_are_stitched_across_blocks_and_files(spark, tmp_path, dtype, separator, block_ids, ending):
     rng = np.random.default_rng(block_ids)
