@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 import pandas as pd
 import pyarrow as pa
@@ -30,6 +31,11 @@ def summary_frame(spark: SparkSession, figures: pd.DataFrame, schema: str) -> Da
     return local_frame(spark, named.astype(object).where(named.notna(), None).itertuples(index=False), schema)
 
 
+def stacked(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of one or more frames with the same columns."""
+    return reduce(lambda top, bottom: top.unionByName(bottom), frames)
+
+
 def collect_bounded(frame: DataFrame, max_rows: int, what: str) -> pa.Table:
     """Fetch a table that has to be small, such as a schema or a model, and fail clearly if it is not."""
     table = frame.limit(max_rows + 1).toArrow()
@@ -80,6 +86,25 @@ def with_group_totals(frame: DataFrame, key: str, totals: Sequence[Column], salt
     return salted.join(groups.withColumn("_salt", F.explode("_salt")), [key, "_salt"]).drop("_salt")
 
 
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], salt_by: str, how: str = "inner") -> DataFrame:
+    """A shuffle join that deals the rows of each key over many tasks.
+
+    A lookup row is copied only to the salts that its key's rows have. ``rows`` is read twice, so keep it first.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt_by), F.lit(SALT_VALUES)))
+    copies = salted.select(*keys, "_salt").distinct().join(lookup, keys)
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, n_lookup: int, keys: list[str], salt_by: str, how: str = "inner"
+) -> DataFrame:
+    """Attach narrow rows by broadcast if their counted number allows it, and otherwise by a ``salted_join``."""
+    if n_lookup <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), keys, how)
+    return salted_join(rows, lookup, keys, salt_by, how)
+
+
 def with_running_total(frame: DataFrame, name: str, amount: Column, order: Sequence[Column]) -> DataFrame:
     """Add the sum of ``amount`` up to and including each row in a total ``order``, with no single-partition window.
 

@@ -20,6 +20,7 @@ from duskline.arrays import arrow_schema, fold, to_matrix, to_table
 from duskline.frames import lookup_side
 from duskline.functions.statistics import SEED, uniform_draw
 from duskline.operators.box_tree import BoxTree
+from duskline.session import checkpoint
 
 MIN_CELL_POINTS = 1_024
 MAX_CELL_POINTS = 250_000
@@ -100,16 +101,23 @@ class Cells:
         return both.applyInArrow(lambda a, b: to_table(result, work(a, b) if a.num_rows and b.num_rows else []), schema)
 
     def meet(
-        self, residents: DataFrame, visitors: DataFrame, work: PairWork, schema: str, rows_per_point: int = 1
+        self,
+        residents: DataFrame,
+        visitors: DataFrame,
+        work: PairWork,
+        schema: str,
+        n_travellers: int | None = None,
+        per_lane: int | None = None,
     ) -> DataFrame:
         """Put each cell's residents and visitors ``side_by_side``.
 
-        A cell with too many visitors is split into lanes, each with all its residents and a share of the visitors.
-        They are counted only if all points together could be too many.
+        A cell with over ``per_lane`` visitors is split into lanes, each with all its residents and a share of the
+        visitors. They are kept and counted only if all travellers, by default the cells' own points, could be too many.
         """
-        per_lane = VISITORS_PER_RESIDENT * self.capacity
-        if self.n_points * rows_per_point <= per_lane:
+        per_lane = per_lane or VISITORS_PER_RESIDENT * self.capacity
+        if (n_travellers or self.n_points) <= per_lane:
             return self.side_by_side(residents, visitors, work, schema)
+        visitors = checkpoint(visitors)
         lanes = lookup_side(visitors.groupBy("cell").agg(F.expr(f"ceil(count(*) / {per_lane}) AS lanes")))
         stride = self.count + 1
         every_lane = F.expr(f"explode(sequence(cell, cell + (lanes - 1) * {stride}, {stride}))")
