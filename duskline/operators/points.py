@@ -45,6 +45,7 @@ class PointCloud:
         self.spark = vectors.sparkSession
         self._moments = once(lambda: vector_moments(self.points, dims))
         self._packed = once(self._deal_and_pack)
+        self._is_packed = False
 
     @property
     def moments(self) -> VectorMoments:
@@ -68,14 +69,19 @@ class PointCloud:
         )
 
     def with_columns(self, compute: Callable[[np.ndarray], Sequence[np.ndarray]], schema: str) -> DataFrame:
-        """The points with the columns of ``schema``, which ``compute`` derives from a matrix of their vectors."""
+        """The points with the columns of ``schema``, which ``compute`` derives from a matrix of their vectors.
+
+        One pass is not worth dealing the points out, so unless that has been done they are read where they lie.
+        """
+        is_packed = self._is_packed
 
         def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in batches if is_packed else _pack(batches):
                 for block in _unpack(batch):
                     yield arrays.to_batch(block.ids, block.vectors, *compute(block.vectors))
 
-        return self._packed().mapInArrow(extend, f"record_id bigint, features array<double>, {schema}")
+        source = self._packed() if is_packed else self.points
+        return source.mapInArrow(extend, f"record_id bigint, features array<double>, {schema}")
 
     def coreset(self, size: int = CORESET_SIZE, min_distinct: int = 1, seed: int = SEED) -> Block:
         """About ``size`` weighted points that stand for all, to start fits from (Bachem, Lucic and Krause, 2018).
@@ -101,6 +107,7 @@ class PointCloud:
         return Block(*(part[in_id_order] for part in parts))
 
     def _deal_and_pack(self) -> DataFrame:
+        self._is_packed = True
         dealt = self.points.repartition(self.partitions, "record_id").sortWithinPartitions("record_id")
         return checkpoint(dealt.mapInArrow(_pack, "ids binary, vectors binary"))
 

@@ -72,15 +72,17 @@ def numeric_columns(incidents: DataFrame) -> list[str]:
     return [name for name, kind in incidents.dtypes if kind == "double"]
 
 
-def coordinate_columns(incidents: DataFrame) -> list[str]:
-    """The numeric columns that are named like a latitude or longitude."""
+def coordinate_columns(incidents: DataFrame, chosen: Sequence[str] | None = None) -> list[str]:
+    """The numeric columns that the caller has ``chosen``, or else those named like a latitude or longitude."""
+    if chosen is not None:
+        return [name for name in numeric_columns(incidents) if name in chosen]
     return [name for name in numeric_columns(incidents) if any(part in name.lower() for part in COORDINATE_MARKERS)]
 
 
-def measure_columns(incidents: DataFrame) -> list[str]:
+def measure_columns(incidents: DataFrame, coordinates: Sequence[str] | None = None) -> list[str]:
     """The numeric columns that are not coordinates."""
-    coordinates = coordinate_columns(incidents)
-    return [name for name in numeric_columns(incidents) if name not in coordinates]
+    places = coordinate_columns(incidents, coordinates)
+    return [name for name in numeric_columns(incidents) if name not in places]
 
 
 def string_columns(incidents: DataFrame) -> list[str]:
@@ -103,12 +105,12 @@ def missing_tests(incidents: DataFrame) -> dict[str, str]:
     }
 
 
-def count_gaps(incidents: DataFrame) -> Gaps:
+def count_gaps(incidents: DataFrame, coordinates: Sequence[str] | None = None) -> Gaps:
     """Count the missing values of all columns in one pass."""
     tests = missing_tests(incidents)
     n_rows, *counts = incidents.selectExpr("count(*)", *(f"sum(int({test}))" for test in tests.values())).first()
     n_missing = {column: count or 0 for column, count in zip(tests, counts, strict=True)}
-    return Gaps(n_rows, n_missing, tuple(coordinate_columns(incidents)))
+    return Gaps(n_rows, n_missing, tuple(coordinate_columns(incidents, coordinates)))
 
 
 def gaps_by_source(incidents: DataFrame) -> DataFrame:
@@ -172,9 +174,7 @@ def column_roles(incidents: DataFrame) -> DataFrame:
     numeric, coordinates = numeric_columns(incidents), coordinate_columns(incidents)
     strings = [column for column in data_columns(incidents) if column not in numeric]
     counts = (f"count_if(series = {i})" for i in range(len(strings)))
-    # A long text crosses the shuffle as its digest.
-    short_form = "if(octet_length(value) < 64, value, sha2(value, 256)) AS value"
-    values = string_series(incidents, strings).selectExpr("series", short_form)
+    values = string_series(incidents, strings).selectExpr("series", f"{short_form('value')} AS value")
     distinct = values.distinct().agg(*sql.named(counts=sql.array(counts)))
 
     def describe(column: str) -> str:
@@ -220,6 +220,11 @@ def count_levels(incidents: DataFrame, columns: Sequence[str], among: str = "tru
     }
 
 
+def short_form(text: str) -> str:
+    """SQL for a stand-in that tells texts apart and is cheap to shuffle: a short text itself, a long one's digest."""
+    return f"if(octet_length({text}) < 64, {text}, sha2({text}, 256))"
+
+
 def string_series(incidents: DataFrame, columns: Sequence[str], *beside: str) -> DataFrame:
     """Every non-null ``value`` of the string columns, with the column's index as ``series``."""
     strings = f"CAST({sql.array(map(sql.quoted, columns))} AS array<string>)"

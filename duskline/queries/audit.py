@@ -45,8 +45,7 @@ def classify_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_rows_by_content(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each set of records that agree in everything but their id."""
-    distinct = cleaning.collapse_copies(read_table(spark, data_dir, "incidents"))
-    return distinct.select("record_id", "source_file", "n_copies")
+    return cleaning.collapse_copies(read_table(spark, data_dir, "incidents"), shown=["source_file"])
 
 
 def normalise_race_wide(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,11 +62,11 @@ def missing_triage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_flags(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write each record's 0/1 flags for the moderately incomplete columns, and return the names of the raised ones."""
+    """Write the records with a 0/1 flag for each moderately incomplete column, and return the raised flags."""
     incidents = _incidents(spark, data_dir)
     flags = {column: imputation.flag_name(column) for column in profile.count_gaps(incidents).flagged}
     columns = [sql.quoted(flag) for flag in flags.values()]
-    flagged = imputation.with_missing_flags(incidents, list(flags)).select("record_id", *columns)
+    flagged = imputation.with_missing_flags(incidents, list(flags))
     listed = sql.named(flags=imputation.raised_flags(flags), n_flags=" + ".join(["0", *columns]))
     return _deliver(flagged, output_dir, "missing_flags").select("record_id", *listed)
 
