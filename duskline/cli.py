@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from duskline.functions.statistics import SEED
 from duskline.plans.load import load_incidents
-from duskline.plans.report import ReportInputs, write_report
-from duskline.plans.runs import summarise_saved_run
+from duskline.plans.report import RECORDED_FIELDS, ReportInputs, write_report
+from duskline.plans.runs import load_run, write_run_report
 from duskline.plans.study import run_study
 from duskline.session import build_session
 from duskline.sources.csv_records import AliasPolicy
@@ -41,8 +41,18 @@ def _parser() -> argparse.ArgumentParser:
     folders.add_argument("--data-dir", required=True, help="the folder to read")
     folders.add_argument("--output-dir", required=True, help="a new folder for the results")
 
-    study = jobs.add_parser("study", parents=[folders], help="from raw CSV files to a champion clustering and a report")
-    study.add_argument("--sample-size", type=int, help="cluster only a sample of so many records, for a quick look")
+    reporting = argparse.ArgumentParser(add_help=False, parents=[folders])
+    reporting.add_argument(
+        "--header",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("FIELD", "PATTERN"),
+        help="a regular expression for headers that hold a field of the report, such as: subject_race DESCENT",
+    )
+
+    study = jobs.add_parser("study", parents=[reporting], help="from raw CSV files to a champion clustering and report")
+    study.add_argument("--coordinates", nargs="*", help="the numeric columns that are places and not measures")
     study.add_argument("--seed", type=int, default=SEED, help="the seed of every random draw")
     study.set_defaults(job=_study)
 
@@ -51,17 +61,18 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--alias-rows", choices=policies, default="detect", help="when to drop a file's first record")
     load.set_defaults(job=_load)
 
-    report = jobs.add_parser("report", parents=[folders], help="write the disparity tables, from tables or raw files")
+    report = jobs.add_parser("report", parents=[reporting], help="write the disparity tables, from tables or raw files")
     report.set_defaults(job=_report)
 
     clusters = jobs.add_parser("clusters", help="describe the clusters of a saved run without recomputing it")
     clusters.add_argument("--run-dir", required=True, help="the 'run' folder of a study")
+    clusters.add_argument("--output-dir", help="a new folder for the report's tables on the clusters and models")
     clusters.set_defaults(job=_clusters)
     return parser
 
 
 def _study(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return run_study(spark, options.data_dir, options.output_dir, options.sample_size, options.seed)
+    return run_study(spark, options.data_dir, options.output_dir, options.seed, _headers(options), options.coordinates)
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -73,8 +84,19 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if has_table(spark, options.data_dir, "incidents"):
         return write_report(ReportInputs.read(spark, options.data_dir), options.output_dir)
     load = load_incidents(read_delivery(spark, options.data_dir), f"{options.output_dir}/load")
-    return write_report(ReportInputs.from_incidents(load.incidents, options.data_dir), options.output_dir)
+    inputs = ReportInputs.from_load(load, options.data_dir, f"{options.output_dir}/load", _headers(options))
+    return write_report(inputs, options.output_dir)
 
 
 def _clusters(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return summarise_saved_run(spark, options.run_dir).orderBy("cluster")
+    run = load_run(spark, options.run_dir)
+    return (write_run_report(run, options.output_dir) if options.output_dir else run.summary()).orderBy("cluster")
+
+
+def _headers(options: argparse.Namespace) -> dict[str, list[str]]:
+    patterns: dict[str, list[str]] = {field: [] for field in RECORDED_FIELDS}
+    for field, pattern in options.header:
+        if field not in patterns:
+            raise ValueError(f"{field} is not one of the fields {', '.join(RECORDED_FIELDS)}.")
+        patterns[field].append(pattern)
+    return patterns

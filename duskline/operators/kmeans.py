@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duskline.arrays import map_in_tasks, paired_distances, squared_distances, squared_norms
+from duskline.arrays import map_in_tasks, paired_distances, squared_distances, squared_norms, to_matrix
 from duskline.frames import collect_bounded, local_frame, with_evaluated
 from duskline.functions import sql
 from duskline.functions.statistics import SEED
@@ -81,6 +81,29 @@ class KMeansFit:
         return KMeansFit(self.sites[clusters], self.sizes[clusters], self.means[clusters], self.inertia)
 
 
+@dataclass(frozen=True)
+class NearestSite:
+    """A partition in which every vector takes the one of ``clusters`` that its nearest of ``sites`` has."""
+
+    sites: np.ndarray
+    clusters: np.ndarray
+
+    def label(self, vectors: np.ndarray) -> np.ndarray:
+        """The cluster of each vector."""
+        return self.clusters[_nearest(vectors, self.sites)]
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """One row per site."""
+        rows = zip(range(len(self.sites)), self.clusters.tolist(), self.sites.tolist(), strict=True)
+        return local_frame(spark, rows, "site_no int, cluster bigint, site array<double>")
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> NearestSite:
+        """The partition that ``to_table`` stored."""
+        rows = collect_bounded(table, MAX_STORED_CENTRES, "sites").sort_by("site_no")
+        return cls(to_matrix(rows["site"]), rows["cluster"].to_numpy())
+
+
 def fit_kmeans(cloud: PointCloud, problems: Sequence[KMeansProblem], seed: int = SEED) -> list[KMeansFit]:
     """The best fit for each problem."""
     sites = _starting_sites(cloud, problems, seed)

@@ -12,6 +12,7 @@ from duskline.operators.dbscan import Density, dbscan
 from duskline.operators.neighbours import find_neighbours
 from duskline.operators.partitions import Partitions, describe_partitions
 from duskline.operators.pca import fit_pca
+from duskline.operators.ward_tree import merge_tree
 from duskline.plans import clustering as jobs
 from duskline.plans import runs
 from duskline.queries.inputs import read_cloud, read_start_centres
@@ -71,7 +72,7 @@ def gmm_tied_fit(spark: SparkSession, data_dir: str, output_dir: str | None = No
     cloud = read_cloud(spark, data_dir)
     model = jobs.final_mixture(cloud, PATTERNS)
     write_parquet(model.to_table(spark), f"{_folder(spark, output_dir)}/mixture")
-    return mixture.memberships(cloud, model).withColumn("cluster", F.col("cluster").cast("int"))
+    return mixture.memberships(cloud, model).drop("posteriors").withColumn("cluster", F.col("cluster").cast("int"))
 
 
 def gmm_bic_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +92,7 @@ def ward_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def ward_merge_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dendrogram of the source files by their incidents' vectors, and the height that cuts it into seven groups."""
     points = read_cloud(spark, data_dir).points.join(read_table(spark, data_dir, "incidents"), "record_id")
-    return ward.merge_tree(points, "source_file", VECTOR_SIZE, PATTERNS).withColumnRenamed("n_groups", "n_files")
+    return merge_tree(points, "source_file", VECTOR_SIZE, PATTERNS).withColumnRenamed("n_groups", "n_files")
 
 
 def ward_incident_tree(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +139,7 @@ def adjusted_rand_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def soft_membership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every incident's likeliest cluster, confidence and density under a mixture of the stored centres' groups."""
     model = mixture.mixture_over_partition(_labelled(spark, data_dir), VECTOR_SIZE)
-    return mixture.memberships(read_cloud(spark, data_dir), model)
+    return mixture.memberships(read_cloud(spark, data_dir), model).drop("posteriors")
 
 
 def confidence_bands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,10 +166,12 @@ def save_and_reload_run(spark: SparkSession, data_dir: str, output_dir: str | No
     points = pca.plane(kmeans.assign_to_centres(cloud.points, centres))
     run = runs.Run(
         records=runs.with_incidents(points.selectExpr("record_id", "cluster", "x AS pc1", "y AS pc2"), incidents),
-        centres=kmeans.centres_table(spark, centres),
-        variance_ratios=pca.scree(spark),
-        loadings=pca.loadings(spark),
         figures=local_frame(spark, [(incidents.count(), pca.n_kept)], "n_raw bigint, n_components_95 int"),
+        tables={
+            "centres": kmeans.centres_table(spark, centres),
+            "variance_ratios": pca.scree(spark),
+            "loadings": pca.loadings(spark),
+        },
     )
     run_dir = _folder(spark, output_dir)
     runs.save_run(run, run_dir)

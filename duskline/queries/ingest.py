@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from duskline.frames import stacked
 from duskline.operators import file_audit
 from duskline.plans.load import load_incidents
 from duskline.session import new_folder
-from duskline.sources.files import csv_files, discover, mark_copies, read_delivery, with_digest
+from duskline.sources.csv_records import Sheets, parse_files
+from duskline.sources.files import csv_files, discover, mark_copies, read_delivery
+from duskline.sources.pieces import with_digest
 
 # The headers that every later job can count on, with their types.
 CORE_FIELDS = {
@@ -38,31 +41,38 @@ def dedupe_files_by_content(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_alias_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each readable CSV file, whether its first record holds descriptive labels rather than data."""
-    return file_audit.alias_rows(csv_files(read_delivery(spark, data_dir)))
+    return file_audit.alias_rows(parse_files(csv_files(read_delivery(spark, data_dir))))
 
 
 def infer_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each readable CSV file's columns; one is numeric if at least four fifths of its values are numbers."""
-    return file_audit.column_types(csv_files(read_delivery(spark, data_dir)))
+    return file_audit.column_types(parse_files(csv_files(read_delivery(spark, data_dir))))
 
 
 def audit_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a load does with each event file, how many records that gives, and how many have no race column."""
     selected = discover(read_delivery(spark, data_dir)).where("is_selected")
-    return file_audit.load_audit(selected).drop("reason", "header")
+    return file_audit.load_audit(parse_files(selected)).drop("reason", "header", "content_md5")
 
 
 def missing_fields_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing share of six key fields in each source file, which shows that gaps follow departments."""
-    return file_audit.missing_fields(read_delivery(spark, data_dir))
+    return file_audit.missing_fields(_source_sheets(spark, data_dir))
 
 
 def race_coverage_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which race categories each source file records, and in what shares."""
-    return file_audit.race_coverage(read_delivery(spark, data_dir))
+    return file_audit.race_coverage(_source_sheets(spark, data_dir))
 
 
 def load_incident_folder(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the event files into one written table, and return every record's origin and core fields."""
-    load = load_incidents(read_delivery(spark, data_dir), output_dir or new_folder(spark, "load"), CORE_FIELDS)
-    return load.incidents.select("file_path", "source_file", *(header.lower() for header in CORE_FIELDS))
+    """Load the event files into one written table, and return every record's origin and core fields.
+
+    The returned fields are taken from the files' cells, so they have their fixed types whatever the table's are.
+    """
+    load = load_incidents(read_delivery(spark, data_dir), output_dir or new_folder(spark, "load"))
+    return stacked(load.cells.by_header(CORE_FIELDS)).drop("record_id")
+
+
+def _source_sheets(spark: SparkSession, data_dir: str) -> Sheets:
+    return parse_files(csv_files(read_delivery(spark, data_dir)).where(file_audit.is_source_file()))

@@ -9,7 +9,7 @@ from duskline.session import new_folder
 from duskline.sources.tables import read_table
 from duskline.streaming import monitors
 from duskline.streaming.arrivals import replay
-from duskline.streaming.ingest import ingest_files
+from duskline.streaming.ingest import FileIngest
 from duskline.streaming.tables import LiveTable, catch_up
 
 STOP_FIELDS = ("dept_id", "incident_date", "subject_race", "received_at")
@@ -17,8 +17,8 @@ STOP_FIELDS = ("dept_id", "incident_date", "subject_race", "received_at")
 
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the event files as they arrived, and account for each distinct content."""
-    ingest = ingest_files(_replayed(read_table(spark, data_dir, "csv_files")), new_folder(spark, "ingest"))
-    catch_up(ingest.deliveries, ingest.incidents)
+    ingest = FileIngest(_replayed(read_table(spark, data_dir, "csv_files")), new_folder(spark, "ingest"))
+    catch_up(ingest)
     return ingest.ledger()
 
 

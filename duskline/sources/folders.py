@@ -2,7 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyspark.sql import DataFrame, SparkSession
+
+from duskline.arrays import to_batch
+from duskline.frames import local_frame, stacked
+from duskline.session import checkpoint
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -14,7 +23,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute URI of a path."""
     file_system, location = _resolve(spark, path)
-    return file_system.makeQualified(location).toUri().toString()
+    return file_system.makeQualified(location).toUri().toASCIIString()
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
@@ -25,6 +34,45 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def publish(spark: SparkSession, staged: str, path: str) -> None:
+    """Give a finished folder its final name, which must be unused, so that readers see all of it or nothing."""
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(_resolve(spark, staged)[1], location):
+        raise OSError(f"{staged} could not be published as {path}.")
+
+
+def in_task(uri: str) -> tuple[FileSystem, str]:
+    """The file system and path by which Python code on an executor reaches a ``qualified`` URI."""
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
+def list_tree(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file at any depth, whatever its name: ``file_path`` within the folder, the folder's URI, and ``n_bytes``.
+
+    Spark's own listing hides names that start with ``_`` or ``.`` and is held in one process. Here tasks list the
+    folders of one level at a time, and the result stays a table.
+    """
+    root_uri = qualified(spark, folder)
+
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = in_task(root_uri)
+        for parent in (path for batch in batches for path in batch["file_path"].to_pylist()):
+            listed = file_system.get_file_info(FileSelector(f"{root}/{parent}".rstrip("/"), allow_not_found=True))
+            found = [entry for entry in listed if entry.type in (FileType.File, FileType.Directory)]
+            paths = pa.array([f"{parent}/{entry.base_name}".lstrip("/") for entry in found], pa.string())
+            sizes = pa.array([entry.size for entry in found], pa.int64())
+            yield to_batch(paths, pa.repeat(root_uri, len(found)), sizes)
+
+    levels, parents, n_parents = [], local_frame(spark, [("",)], "file_path string"), 1
+    while n_parents:
+        dealt = parents.repartition(min(n_parents, spark.sparkContext.defaultParallelism), "file_path")
+        levels.append(checkpoint(dealt.mapInArrow(entries, "file_path string, root_uri string, n_bytes bigint")))
+        parents = levels[-1].where("n_bytes IS NULL")
+        n_parents = parents.count()
+    return stacked(levels).where("n_bytes IS NOT NULL")
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -19,6 +19,13 @@ def write_parquet(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def write_lots(lots: Sequence[DataFrame], path: str) -> DataFrame:
+    """Write one table from several lots of its rows, each in a job of its own, and return it as read from there."""
+    for number, lot in enumerate(lots):
+        lot.write.parquet(path, mode="append" if number else "errorifexists")
+    return lots[0].sparkSession.read.schema(lots[0].schema).parquet(path)
+
+
 def write_summary_csv(summary: DataFrame, path: str, order: Sequence[str] = ()) -> DataFrame:
     """Write a table of a few rows as one CSV file with a header, and return it read back with its types."""
     single = summary.repartition(1).sortWithinPartitions(*order) if order else summary.coalesce(1)

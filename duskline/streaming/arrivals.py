@@ -1,13 +1,16 @@
-"""Landing folders: where Parquet files of new records arrive, and how a stored table is played into one."""
+"""Landing folders: where new files and records arrive, and how a stored table is played into one."""
 
 from __future__ import annotations
 
 import math
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from duskline.sources.folders import qualified
+
 REPLAY_BATCHES = 3
 
 
@@ -19,6 +22,23 @@ def read_arrivals(
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(landing_dir)
 
 
+def read_file_arrivals(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The raw files under a landing folder as a stream of their paths and sizes, so a file may be of any size.
+
+    Names that start with ``_`` or ``.`` mark uploads in progress; such a file arrives when it is renamed.
+    """
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    files = spark.readStream.format("binaryFile").schema(schema).option("recursiveFileLookup", True).load(landing_dir)
+    root_uri = qualified(spark, landing_dir)
+    local_part = F.regexp_replace("path", r"^[\w+.-]+:(//[^/]*)?", "")
+    return files.select(
+        F.substr(local_part, F.lit(len(unquote(urlparse(root_uri).path).rstrip("/")) + 2)).alias("file_path"),
+        F.lit(root_uri).alias("root_uri"),
+        F.col("length").alias("n_bytes"),
+        F.expr("convert_timezone('UTC', CAST(modificationTime AS timestamp_ntz)) AS received_at"),
+    )
+
+
 def replay(table: DataFrame, landing_dir: str, order: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """Backfill: deliver a table's rows unchanged, in about equal batches by a time or id column, and stream them."""
     position = _as_number(table, order)
@@ -27,7 +47,7 @@ def replay(table: DataFrame, landing_dir: str, order: str, batches: int = REPLAY
     batch_no = sum(((position > cut).cast("int") for cut in cuts or []), F.lit(0))
     for batch in range(batches):
         table.where(F.coalesce(batch_no, F.lit(0)) == batch).write.mode("append").parquet(landing_dir)
-    n_files = len(table.sparkSession.read.schema(table.schema).parquet(landing_dir).inputFiles())
+    n_files = table.sparkSession.read.format("binaryFile").load(landing_dir).count()
     return read_arrivals(table.sparkSession, landing_dir, table.schema, math.ceil(n_files / batches))
 
 

@@ -1,4 +1,8 @@
-"""Loading event files as they arrive, each distinct content once, however often and under whatever name it comes."""
+"""Loading event files as they arrive, each distinct content once, however often and under whatever name it comes.
+
+The stream holds no state. Each batch is hashed, its digests are looked up in the table of earlier deliveries, and only
+new contents are parsed, by the same code as in a load.
+"""
 
 from __future__ import annotations
 
@@ -6,49 +10,74 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from duskline.frames import SALT_VALUES
+from duskline.frames import local_frame
 from duskline.functions import sql
 from duskline.functions.text import base_name
 from duskline.functions.vocabulary import is_event_file
-from duskline.sources.csv_records import cell_at, indexes_of, parse_files, read_records
-from duskline.sources.files import csv_files, with_digest
-from duskline.streaming.tables import LiveTable
+from duskline.sources.csv_records import cell_at, indexes_of, parse_files
+from duskline.sources.files import csv_files
+from duskline.sources.folders import exists
+from duskline.sources.pieces import PIECE_BYTES
+from duskline.streaming.tables import stream_writer, write_once
+
+_SCHEMAS = {
+    "deliveries": "file_path string, source_file string, content_md5 string, received_at timestamp_ntz, defect string",
+    "incidents": "content_md5 string, source_file string, record_no bigint, fields map<string, string>",
+}
 
 
 @dataclass(frozen=True)
 class FileIngest:
-    """``deliveries`` lists every event file that arrived, with its ``defect`` if it is unreadable.
+    """Two Parquet tables under ``folder``, with a partition for each ``batch``, fed by a stream of files.
 
-    ``incidents`` has the records of each distinct content. Later files may bring new columns, so a record's cells are a
-    map of ``fields`` by header name.
+    ``arrivals`` has ``file_path`` and ``received_at``, and either ``content`` or what ``read_file_arrivals`` gives.
     """
 
-    deliveries: LiveTable
-    incidents: LiveTable
+    arrivals: DataFrame
+    folder: str
+    piece_bytes: int = PIECE_BYTES
+
+    def start(self, every: str | None = None) -> StreamingQuery:
+        """See ``Feed``."""
+        return stream_writer(self.arrivals, self.folder, every).foreachBatch(self._take_in).start()
+
+    def deliveries(self) -> DataFrame:
+        """Every event file that arrived. An unreadable content has its ``defect`` in the batch it first came in."""
+        return self._read("deliveries")
+
+    def incidents(self) -> DataFrame:
+        """The records of each distinct content. Later files may bring new columns, so cells are a map of ``fields``."""
+        return self._read("incidents")
 
     def ledger(self) -> DataFrame:
         """For each distinct content: how often it came, whether it loaded, and how many of its records are held."""
-        contents = (
-            self.deliveries.read()
-            .groupBy("content_md5")
-            .agg(*sql.named(n_deliveries="count(*)", status="if(count(defect) = 0, 'loaded', 'unreadable')"))
-        )
-        held = self.incidents.read().groupBy("content_md5").agg(F.count("*").alias("n_records"))
+        figures = sql.named(n_deliveries="count(*)", status="if(count(defect) = 0, 'loaded', 'unreadable')")
+        contents = self.deliveries().groupBy("content_md5").agg(*figures)
+        held = self.incidents().groupBy("content_md5").agg(F.count("*").alias("n_records"))
         return contents.join(held, "content_md5", "left").fillna({"n_records": 0})
 
+    def _read(self, table: str) -> DataFrame:
+        spark, path, schema = self.arrivals.sparkSession, f"{self.folder}/{table}", f"{_SCHEMAS[table]}, batch bigint"
+        return spark.read.schema(schema).parquet(path) if exists(spark, path) else local_frame(spark, [], schema)
+
+    def _take_in(self, arrived: DataFrame, batch_no: int) -> None:
+        """Write a batch's new records and then its deliveries. Repeating this after a crash adds nothing twice."""
+        files = csv_files(arrived).withColumn("source_file", F.expr(base_name("file_path")))
+        if "content" in files.columns:
+            files = files.withColumn("n_bytes", F.length("content"))
+        known = self.deliveries().where(F.col("batch") < batch_no).select("content_md5").distinct()
+        sheets = parse_files(files.where(is_event_file("source_file")), self.piece_bytes, known)
+
+        first_names = sheets.paths.groupBy("content_md5").agg(F.min_by("source_file", "file_path").alias("source_file"))
+        fresh = sheets.contents().where("defect IS NULL").join(first_names, "content_md5")
+        names = "array_distinct(header)"
+        per_file = ["content_md5", "source_file", f"{names} AS names", f"{indexes_of(names)} AS indexes"]
+        fields = f"map_from_arrays(names, transform(indexes, i -> {cell_at('i')})) AS fields"
+        records = [lot.selectExpr(*per_file[:2], "record_no", fields) for lot in sheets.records(fresh, per_file)]
+        write_once(records, f"{self.folder}/incidents/batch={batch_no}", self.folder)
 
-def ingest_files(arrivals: DataFrame, folder: str) -> FileIngest:
-    """The two tables fed by a stream of ``file_path``, ``content`` and ``received_at``. State holds only digests."""
-    named = csv_files(arrivals).withColumn("source_file", F.expr(base_name("file_path")))
-    files = with_digest(named.where(is_event_file("source_file")))
-    deliveries = parse_files(files).select("file_path", "source_file", "content_md5", "received_at", "defect")
-
-    # Streams don't drop duplicates before the shuffle, so a salted first step keeps a flood of copies off one task.
-    salted = files.withColumn("salt", F.pmod(F.xxhash64("file_path"), F.lit(SALT_VALUES)))
-    fresh = salted.dropDuplicates(["content_md5", "salt"]).dropDuplicates(["content_md5"])
-    names = "array_distinct(header)"
-    per_file = ["content_md5", "source_file", f"{names} AS names", f"{indexes_of(names)} AS indexes"]
-    fields = f"map_from_arrays(names, transform(indexes, i -> {cell_at('i')})) AS fields"
-    records = read_records(fresh, per_file).selectExpr("content_md5", "source_file", "record_no", fields)
-    return FileIngest(LiveTable(deliveries, f"{folder}/deliveries"), LiveTable(records, f"{folder}/incidents"))
+        judged = sheets.paths.join(sheets.contents(), "content_md5", "left")
+        deliveries = judged.select("file_path", "source_file", "content_md5", "received_at", "defect")
+        write_once([deliveries], f"{self.folder}/deliveries/batch={batch_no}", self.folder)

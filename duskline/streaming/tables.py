@@ -2,65 +2,100 @@
 
 from __future__ import annotations
 
+import math
+import re
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from duskline.frames import local_frame
-from duskline.sources.folders import exists
+from duskline.sources.folders import child_names, exists, publish
+from duskline.sources.sinks import write_lots
+
+_SNAPSHOT_NAME = re.compile(r"batch-(\d{12})")
+
+
+class Feed(Protocol):
+    """Anything that a stream keeps current."""
+
+    def start(self, every: str | None = None) -> StreamingQuery:
+        """Take in what has arrived and stop, or keep doing so at an interval such as ``"5 minutes"``."""
 
 
 @dataclass(frozen=True)
 class LiveTable:
     """The rows of a stream, kept under ``folder`` together with the stream's checkpoint.
 
-    Without ``keys``, rows are appended by Spark's file sink, which commits each batch exactly once. With ``keys``, the
-    rows that a batch changed are upserted: they are added under the batch's number, and reading takes each key's latest
-    row. A batch that is repeated after a failure adds the same rows again, which changes nothing.
+    Without ``keys``, rows are appended by Spark's file sink, which commits each batch exactly once. With ``keys``, each
+    batch's changed rows are merged into the last snapshot, and the result is published under the batch's number. The
+    latest snapshot is plain Parquet with one row per key; older ones are never read again and may be expired.
     """
 
     changes: DataFrame
     folder: str
     keys: Sequence[str] = ()
 
-    @property
-    def rows_dir(self) -> str:
-        """Where the table's Parquet files lie."""
-        return f"{self.folder}/rows"
+    def current_dir(self, before_batch: float = math.inf) -> str | None:
+        """Where the table's Parquet files lie now; None before the first batch."""
+        spark = self.changes.sparkSession
+        if not self.keys:
+            return f"{self.folder}/rows" if exists(spark, f"{self.folder}/rows") else None
+        names = filter(None, map(_SNAPSHOT_NAME.fullmatch, child_names(spark, f"{self.folder}/snapshots")))
+        latest = max((name[0] for name in names if int(name[1]) < before_batch), default=None)
+        return latest and f"{self.folder}/snapshots/{latest}"
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        """Take in what has arrived and stop, or keep doing so at an interval such as ``"5 minutes"``."""
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.changes.writeStream.trigger(**trigger).option("checkpointLocation", f"{self.folder}/checkpoint")
+        """See ``Feed``."""
+        writer = stream_writer(self.changes, self.folder, every)
         if not self.keys:
-            return writer.format("parquet").start(self.rows_dir)
-
-        def upsert(changed: DataFrame, batch_no: int) -> None:
-            changed.withColumn("_batch", F.lit(batch_no).cast("long")).write.mode("append").parquet(self.rows_dir)
-
-        return writer.outputMode("update").foreachBatch(upsert).start()
+            return writer.format("parquet").start(f"{self.folder}/rows")
+        return writer.outputMode("update").foreachBatch(self._merge).start()
 
     def read(self) -> DataFrame:
         """The table as it stands."""
+        return self._read(self.current_dir())
+
+    def _read(self, path: str | None) -> DataFrame:
         spark, schema = self.changes.sparkSession, self.changes.schema.toNullable().toDDL()
-        if not exists(spark, self.rows_dir):
-            return local_frame(spark, [], schema)
-        if not self.keys:
-            return spark.read.schema(schema).parquet(self.rows_dir)
-        versions = spark.read.schema(f"{schema}, _batch bigint").parquet(self.rows_dir)
-        latest = F.max_by(F.struct(*self.changes.columns), "_batch").alias("latest")
-        return versions.groupBy(*self.keys).agg(latest).select("latest.*")
+        return spark.read.schema(schema).parquet(path) if path else local_frame(spark, [], schema)
+
+    def _merge(self, changed: DataFrame, batch_no: int) -> None:
+        snapshot = f"{self.folder}/snapshots/batch-{batch_no:012d}"
+        if exists(changed.sparkSession, snapshot):
+            # The batch is being repeated after a crash. The stream's state moves on only if its rows are computed.
+            changed.write.format("noop").mode("append").save()
+            return
+        earlier = self._read(self.current_dir(batch_no))
+        versions = changed.selectExpr("*", "1 AS _is_new").union(earlier.selectExpr("*", "0"))
+        latest = versions.groupBy(*self.keys).agg(F.max_by(F.struct(*changed.columns), "_is_new").alias("latest"))
+        write_once([latest.select("latest.*")], snapshot, self.folder)
+
+
+def stream_writer(stream: DataFrame, folder: str, every: str | None) -> DataStreamWriter:
+    """A writer with its checkpoint under ``folder`` and the trigger that ``Feed.start`` describes."""
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return stream.writeStream.trigger(**trigger).option("checkpointLocation", f"{folder}/checkpoint")
+
+
+def write_once(lots: Sequence[DataFrame], path: str, folder: str) -> None:
+    """Make a table appear at ``path`` whole, by way of ``<folder>/staging``, unless an earlier attempt has done so."""
+    spark, staged = lots[0].sparkSession, f"{folder}/staging/{uuid.uuid4().hex}"
+    if not exists(spark, path):
+        write_lots(lots, staged)
+        publish(spark, staged, path)
 
 
-def catch_up(*tables: LiveTable) -> None:
+def catch_up(*feeds: Feed) -> None:
     """Bring tables up to date with all that has arrived, side by side."""
     running = []
     try:
-        for table in tables:
-            running.append(table.start())
+        for feed in feeds:
+            running.append(feed.start())
         for query in running:
             query.awaitTermination()
     finally:

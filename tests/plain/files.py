@@ -41,6 +41,13 @@ def stored_files(data_dir):
     return {path: content for path, content in sorted(zip(table["file_path"], table["content"], strict=True))}
 
 
+def write_folder(folder, files):
+    for path, content in files.items():
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_bytes(content)
+    return str(folder)
+
+
 def number(cell):
     is_plain = cell is not None and re.fullmatch(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *", cell, re.ASCII)
     return float(cell) if is_plain and math.isfinite(float(cell)) else None
@@ -100,5 +107,6 @@ def load(files):
         parts = [sheet.column(name, sheet.data) for sheet in sheets.values()]
         if any(map(is_numeric, parts)):
             parts = [list(map(number, cells)) if is_numeric(cells) else [None] * len(cells) for cells in parts]
-        table[name.lower().replace(" ", "_")] = [cell for cells in parts for cell in cells]
+        column = name.lower().replace(" ", "_")
+        table[f"{column}_2" if column in table else column] = [cell for cells in parts for cell in cells]
     return table
