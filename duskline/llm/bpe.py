@@ -15,7 +15,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +27,7 @@ from duskline.llm.merges import MergeTable
 from duskline.llm.transducer import Transducer, compile_transducer
 from duskline.llm.words import split_words
 from duskline.session import new_folder
-from duskline.sources.folders import qualified
+from duskline.sources.folders import in_task, qualified
 
 LEXICON_WORDS = 150_000
 LEXICON_WORD_BYTES = 32
@@ -112,7 +111,7 @@ def build_lexicon(documents: DataFrame, tokenizer_path: str, max_words: int = LE
     ids = vocabulary.merge([word.decode(errors="replace") for word in frequent]).to_pylist()
 
     uri = qualified(spark, f"{new_folder(spark, 'lexicon')}.arrow")
-    file_system, path = FileSystem.from_uri(uri)
+    file_system, path = in_task(uri)
     with file_system.open_output_stream(path) as file:
         file.write(compile_transducer(dict(zip(frequent, map(tuple, ids), strict=True))))
     return Lexicon(definition, uri)

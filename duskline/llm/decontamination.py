@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from duskline.arrays import to_batch
+from duskline.frames import salted_join
 from duskline.llm.batches import text_slices
-from duskline.llm.joins import row_key, salted_join, without_keys
+from duskline.llm.joins import row_key, without_keys
 from duskline.llm.words import ASCII_NON_ALPHANUMERIC, Words, ngram_hashes, split_words
 from duskline.session import checkpoint
 
@@ -60,7 +61,7 @@ def find_contamination(
     if (n_bytes.first()[0] or 0) <= max_broadcast_bytes:
         candidates = probes.join(F.broadcast(prefixes), "shingle")
     else:
-        candidates = salted_join(probes, prefixes, "shingle", salt_by="row_key")
+        candidates = salted_join(probes, prefixes, ["shingle"], salt_by="row_key")
     hits = _verified(candidates).groupBy("row_key").agg(
         F.expr("sort_array(collect_set(struct(start, start + n_window AS end))) AS occurrences"),
         F.expr("sort_array(array_distinct(flatten(collect_set(item_ids)))) AS item_ids"),
@@ -117,7 +118,7 @@ def _rarest_shingles(windows: DataFrame, documents: DataFrame) -> DataFrame:
     # Windows count too, so that a phrase which many items share is not chosen for all of them.
     seen = documents.select("text").mapInArrow(count, "shingle bigint, n bigint")
     counts = seen.union(members.select("shingle", F.lit(1))).groupBy("shingle").agg(F.sum("n").alias("n"))
-    counted = salted_join(members, counts, "shingle", salt_by="phrase")
+    counted = salted_join(members, counts, ["shingle"], salt_by="phrase")
     rarest = counted.groupBy("phrase").agg(F.min(F.struct("n", "shingle", "offset")).alias("rarest"))
     return windows.join(rarest, "phrase").select("rarest.shingle", "rarest.offset", "phrase", "n_window", "item_ids")
 

@@ -18,16 +18,17 @@ from pyspark.sql import functions as F
 
 from duskline.arrays import fold
 from duskline.frames import with_running_total
+from duskline.functions.statistics import SEED, uniform_draw
 from duskline.llm import ragged
 from duskline.llm.batches import map_texts, text_slices
 from duskline.llm.joins import unused_name
 from duskline.llm.words import Words, ngram_hashes, scrambled, split_words
+from duskline.operators.sampling import mark_sample
 from duskline.session import checkpoint
 
 BUCKETS = 1 << 15
 PRIOR_COUNT = 50
 MAX_LABELLED = 200_000
-SEED = 42
 
 # Log ratios are whole multiples of this, so that a text's sum does not depend on the rows around it.
 _LOG_UNIT = 2.0**-20
@@ -63,9 +64,9 @@ def resample(
     never kept. Noise is drawn per id, so repeated rows tie; all rows that tie with the k-th are kept. Labels with a
     null id or quality are ignored, and of conflicting labels the lowest counts.
     """
-    known = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id")
-    sample = known.agg(F.expr("min(quality) = 1 AS good")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
-    labelled = F.broadcast(checkpoint(sample))
+    known = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy(F.expr("bigint(doc_id) AS record_id"))
+    sample = mark_sample(checkpoint(known.agg(F.expr("min(quality) = 1 AS good"))), max_labelled, seed)
+    labelled = F.broadcast(sample.where("sampled").selectExpr("record_id AS doc_id", "good"))
     log_ratios = _fit_log_ratios(documents.select("doc_id", "text").join(labelled, "doc_id", "left"))
 
     weighed = _weigh(documents, log_ratios, "log_weight", ["doc_id"])
@@ -133,8 +134,7 @@ def _weigh(documents: DataFrame, log_ratios: np.ndarray, name: str, keep: Sequen
 
 def _gumbel_noise(seed: int) -> Column:
     """Standard Gumbel noise from a hash of the id, so that reruns and retried tasks agree."""
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 12) + 0.5) * 2.0**-52
-    return -F.log(-F.log(uniform))
+    return -F.log(-F.log(F.expr(uniform_draw(seed, "'gumbel'", "doc_id"))))
 
 
 def _separating_weight(labelled: DataFrame) -> float:

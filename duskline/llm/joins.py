@@ -1,11 +1,11 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Identifying documents, and joining verdicts back to them."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duskline.frames import MAX_BROADCAST_ROWS, SALT_VALUES, broadcast_if_small
+from duskline.frames import broadcast_if_small, lookup_join
 from duskline.session import checkpoint
 
 
@@ -14,22 +14,10 @@ def row_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: str, salt_by: str, how: str = "inner") -> DataFrame:
-    """A shuffle join that deals the rows of each key over many tasks.
-
-    A lookup row is copied only to the salts that its key's rows have. ``rows`` is read twice, so keep it first.
-    """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt_by), F.lit(SALT_VALUES)))
-    copies = salted.select(key, "_salt").distinct().join(lookup, key)
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
-
-
 def left_lookup(rows: DataFrame, lookup: DataFrame, key: str, salt_by: str) -> DataFrame:
     """Attach the narrow rows of ``lookup``: by broadcast if they are counted to be few, otherwise by a salted join."""
-    lookup = checkpoint(lookup)
-    if lookup.count() <= MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(lookup), key, "left")
-    return salted_join(rows, lookup, key, salt_by, "left")
+    kept = checkpoint(lookup)
+    return lookup_join(rows, kept, kept.count(), [key], salt_by, "left")
 
 
 def with_keys(documents: DataFrame, keys: DataFrame) -> DataFrame:

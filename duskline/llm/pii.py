@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from duskline.arrays import arrow_schema, to_matrix
 from duskline.llm.batches import map_texts
 from duskline.llm.pii_labelers import CONTEXT_CHARS, FINDERS, KINDS, LABELERS, Candidate, checksum, votes_on
+from duskline.operators.sampling import mark_sample
 from duskline.session import checkpoint
 
 FEATURE_BUCKETS = 1 << 11
@@ -65,7 +66,8 @@ def fit_span_model(documents: DataFrame, max_patterns: int = MAX_TRAINING_PATTER
     weights = np.append(_logit(accuracy), np.zeros(FEATURE_BUCKETS))
     if tallies.num_rows:
         accuracy = estimate_reliabilities(to_matrix(tallies[0]), tallies[1].to_numpy(), accuracy)
-        sample = patterns.orderBy(F.xxhash64("votes", "features")).limit(max_patterns).toArrow()
+        marked = mark_sample(patterns.withColumn("record_id", F.xxhash64("votes", "features")), max_patterns)
+        sample = marked.where("sampled").toArrow().sort_by("record_id")
         weights = _train(to_matrix(sample[0]), to_matrix(sample[1]), sample[2].to_numpy(), _logit(accuracy))
     reliabilities = {labeler.__name__: float(value) for labeler, value in zip(LABELERS, accuracy, strict=True)}
     return SpanModel(reliabilities, weights[: len(LABELERS)].tolist(), weights[len(LABELERS) :].tolist())

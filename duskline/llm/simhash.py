@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duskline.arrays import to_batch
-from duskline.frames import with_group_totals
+from duskline.frames import salted_join, with_group_totals
 from duskline.llm import ragged
 from duskline.llm.batches import map_texts
-from duskline.llm.joins import left_lookup, row_key, salted_join, unused_name, with_keys, without_keys
+from duskline.llm.joins import left_lookup, row_key, unused_name, with_keys, without_keys
 from duskline.llm.words import split_words
 from duskline.operators.components import connected_components, unite
 from duskline.session import checkpoint
@@ -51,7 +51,7 @@ def near_duplicate_groups(
     rows = map_texts(keyed, lambda texts: [fingerprints(texts, shingle_words)], "fingerprint bigint", ["row_key"])
     rows = checkpoint(rows)
     groups = link_fingerprints(rows.select("fingerprint"), max_distance, tile_size)
-    grouped = salted_join(rows, groups, "fingerprint", "row_key", "left")
+    grouped = salted_join(rows, groups, ["fingerprint"], "row_key", "left")
     grouped = checkpoint(grouped.withColumn("component", F.coalesce("component", "fingerprint")))
     first = F.expr("min(struct(row_key.doc_id IS NULL AS no_id, row_key)).row_key AS keeper")
     led = with_group_totals(grouped, "component", [first], salt_by="row_key")
@@ -113,7 +113,7 @@ def link_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, tile_
     members = checkpoint(members.withColumn("component", F.coalesce("component", "fingerprint")))
     merged = _components(_visits(members, tile_size), max_distance).selectExpr("node AS component", "root")
     linked = found.union(merged.selectExpr("component AS fingerprint", "component")).distinct()
-    relabelled = salted_join(linked, merged, "component", "fingerprint", "left")
+    relabelled = salted_join(linked, merged, ["component"], "fingerprint", "left")
     return relabelled.selectExpr("fingerprint", "coalesce(root, component) AS component")
 
 

@@ -10,13 +10,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duskline.arrays import to_batch
 from duskline.frames import with_running_total
 from duskline.session import checkpoint
+from duskline.sources.folders import in_task
 
 BLOCK_IDS = 1 << 23
 BLOCKS_PER_TASK = 8
@@ -41,7 +41,7 @@ def count_tokens(files: DataFrame, separator: int, dtype: str = "<u2", block_ids
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for uri, offset, n_ids, start in zip(*batch.to_pydict().values(), strict=True):
-                file_system, path = FileSystem.from_uri(uri)
+                file_system, path = in_task(uri)
                 with file_system.open_input_file(path) as file:
                     if file.size() % width:
                         raise ValueError(f"{uri} ends within an id of {width} bytes.")

@@ -11,7 +11,6 @@ from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +22,7 @@ from duskline.llm.batches import per_worker, text_slices
 from duskline.llm.byte_tokens import ByteLevelEncoder, read_definition
 from duskline.llm.planes import BLOCK_IDS, PlaneReader, PlaneWriter
 from duskline.session import checkpoint
-from duskline.sources.folders import exists, qualified
+from duskline.sources.folders import exists, in_task, qualified
 from duskline.sources.sinks import write_parquet
 
 SHARD_IDS = 1 << 27
@@ -57,7 +56,7 @@ def write_store(
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, slices = TaskContext.get(), text_slices(batches)
-        file_system, root = FileSystem.from_uri(shards_uri)
+        file_system, root = in_task(shards_uri)
         for number, first_slice in enumerate(slices):
             name = f"{task.partitionId():08d}-{number:05d}-attempt{task.taskAttemptId()}.planes"
             file_system.create_dir(root)
@@ -88,7 +87,7 @@ def read_store(spark: SparkSession, folder: str, start: int = 0, end: int = 2**6
     shards_uri = qualified(spark, f"{folder}/shards")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = FileSystem.from_uri(shards_uri)
+        file_system, root = in_task(shards_uri)
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
             with file_system.open_input_file(f"{root}/{entry['shard']}") as file:
                 yield from _documents_of(PlaneReader(file), entry["start"], start, end)

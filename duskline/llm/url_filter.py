@@ -12,7 +12,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duskline.llm.joins import salted_join
+from duskline.frames import salted_join
 from duskline.session import checkpoint
 
 BITS_PER_URL = 16
@@ -50,7 +50,7 @@ def judge_urls(
     probed = probe(pages.withColumns(parts).select("page_id", *parts), listed, max_blocks)
 
     exact = listed.withColumn("listed", F.lit(True)).hint("shuffle_hash")
-    confirmed = salted_join(checkpoint(probed.where("possible")), exact, "canonical_url", "page_id", "left")
+    confirmed = salted_join(checkpoint(probed.where("possible")), exact, ["canonical_url"], "page_id", "left")
     judged = probed.where("NOT possible").unionByName(confirmed, allowMissingColumns=True).fillna({"listed": False})
     ruled = judged.withColumn("ruling", _ruling(rules))
     verdict = "coalesce(ruling.verdict, if(listed, 'block', 'allow')) AS verdict"
