@@ -32,11 +32,12 @@ TEXT_FROM_LEVELS = 500
 
 @dataclass(frozen=True)
 class Gaps:
-    """How many of a table's rows miss each of its columns, in table order."""
+    """How many of a table's rows miss each of its columns, in table order, and those known to be free text."""
 
     n_rows: int
     n_missing: dict[str, int]
     coordinates: tuple[str, ...]
+    free_text: tuple[str, ...] = ()
 
     def share(self, column: str) -> float:
         """The fraction of the rows that miss a column."""
@@ -105,12 +106,13 @@ def missing_tests(incidents: DataFrame) -> dict[str, str]:
     }
 
 
-def count_gaps(incidents: DataFrame, coordinates: Sequence[str] | None = None) -> Gaps:
-    """Count the missing values of all columns in one pass."""
+def count_gaps(incidents: DataFrame, coordinates: Sequence[str] | None = None, screened: Sequence[str] = ()) -> Gaps:
+    """Count the missing values of all columns, and find the free text among the ``screened`` ones, in one pass."""
     tests = missing_tests(incidents)
-    n_rows, *counts = incidents.selectExpr("count(*)", *(f"sum(int({test}))" for test in tests.values())).first()
+    figures = ["count(*)", _free_text_among(screened), *(f"sum(int({test}))" for test in tests.values())]
+    n_rows, free_text, *counts = incidents.selectExpr(*figures).first()
     n_missing = {column: count or 0 for column, count in zip(tests, counts, strict=True)}
-    return Gaps(n_rows, n_missing, tuple(coordinate_columns(incidents, coordinates)))
+    return Gaps(n_rows, n_missing, tuple(coordinate_columns(incidents, coordinates)), tuple(free_text))
 
 
 def gaps_by_source(incidents: DataFrame) -> DataFrame:
@@ -192,17 +194,19 @@ def column_roles(incidents: DataFrame) -> DataFrame:
     return distinct.selectExpr(f"inline({sql.array(map(describe, data_columns(incidents)))})")
 
 
-def count_levels(incidents: DataFrame, columns: Sequence[str], among: str = "true") -> dict[str, dict[str, int]]:
+def count_levels(
+    incidents: DataFrame, columns: Sequence[str], among: str = "true", free_text: Sequence[str] | None = None
+) -> dict[str, dict[str, int]]:
     """For the categorical ones of ``columns``, each level's count ``among`` some rows, in code point order.
 
-    Whether a column is categorical is judged on all rows. Free text is ruled out first by counting the hash buckets
-    that it fills, which never exceeds its number of levels, so long texts are neither shuffled nor collected.
+    Whether a column is categorical is judged on all rows. Plain ``free_text`` is ruled out first, in a pass of its own
+    unless it is known already, so long texts are neither shuffled nor collected.
     """
     if not columns:
         return {}
-    bucket = F.expr(f"pmod(xxhash64(value), {4 * TEXT_FROM_LEVELS})")
-    filled = dict(string_series(incidents, columns).groupBy("series").agg(F.count_distinct(bucket)).collect())
-    candidates = [column for i, column in enumerate(columns) if filled.get(i, 0) < TEXT_FROM_LEVELS]
+    if free_text is None:
+        free_text = incidents.selectExpr(_free_text_among(columns)).first()[0]
+    candidates = [column for column in columns if column not in free_text]
     first_levels = (
         string_series(incidents, candidates, f"{among} AS is_counted")
         .groupBy("series", "value")
@@ -229,3 +233,12 @@ def string_series(incidents: DataFrame, columns: Sequence[str], *beside: str) ->
     """Every non-null ``value`` of the string columns, with the column's index as ``series``."""
     strings = f"CAST({sql.array(map(sql.quoted, columns))} AS array<string>)"
     return incidents.selectExpr(f"posexplode_outer({strings}) AS (series, value)", *beside).where("value IS NOT NULL")
+
+
+def _free_text_among(columns: Sequence[str]) -> str:
+    """Aggregate: the columns that fill too many hash buckets to be categorical. Buckets never outnumber levels."""
+    verdicts = []
+    for name, value in zip(columns, map(sql.quoted, columns), strict=True):
+        buckets = f"bitmap_construct_agg(nvl2({value}, pmod(xxhash64({value}), {4 * TEXT_FROM_LEVELS}), NULL))"
+        verdicts.append(f"if(bitmap_count({buckets}) >= {TEXT_FROM_LEVELS}, {sql.literal(name)}, NULL)")
+    return f"array_compact(CAST({sql.array(verdicts)} AS array<string>))"
