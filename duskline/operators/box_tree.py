@@ -72,15 +72,18 @@ class BoxTree:
         """The positions of the fitted vectors in a leaf."""
         return self.node_members(self.n_leaves + leaf)
 
-    def locate(self, vectors: np.ndarray) -> np.ndarray:
-        """The leaf that the splits lead each vector to.
+    def along(self, vectors: np.ndarray, axes: np.ndarray) -> np.ndarray:
+        """Each vector's coordinate on the axis given for it.
 
         Sums run in a fixed order instead of through BLAS, so a vector on a split goes the same way on every machine.
         """
-        centred, nodes = (vectors - self.origin).T.copy(), np.ones(len(vectors), int)
+        return sum((vectors - self.origin).T * self.axes[:, axes])
+
+    def locate(self, vectors: np.ndarray) -> np.ndarray:
+        """The leaf that the splits lead each vector to."""
+        nodes = np.ones(len(vectors), int)
         for _ in range(self.n_leaves.bit_length() - 1):
-            along_split = sum(centred * self.axes[:, self.split_axes[nodes]])
-            nodes = 2 * nodes + (along_split >= self.split_values[nodes])
+            nodes = 2 * nodes + (self.along(vectors, self.split_axes[nodes]) >= self.split_values[nodes])
         return nodes - self.n_leaves
 
     def in_steps(self, vectors: np.ndarray) -> list[np.ndarray]:

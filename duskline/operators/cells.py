@@ -16,21 +16,23 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from duskline.arrays import arrow_schema, fold, to_matrix, to_table
+from duskline.arrays import arrow_schema, fold, squared_norms, to_batch, to_matrix, to_table
 from duskline.frames import lookup_side
 from duskline.functions.statistics import SEED, uniform_draw
-from duskline.operators.box_tree import BoxTree
+from duskline.operators.box_tree import TOLERANCE, BoxTree, placing_error
 from duskline.session import checkpoint
 
 MIN_CELL_POINTS = 1_024
 MAX_CELL_POINTS = 250_000
 MAX_LEAVES = 16_384
 SAMPLE_POINTS_PER_LEAF = 64
+SAMPLE_POINTS_PER_CUT = 256
 MIN_SAMPLE_POINTS = 4_096
 HEADROOM = 1.25
 VISITORS_PER_RESIDENT = 4
 
 PairWork = Callable[[pa.Table, pa.Table], Iterable[pa.RecordBatch]]
+Radius = Callable[[pa.RecordBatch], np.ndarray]
 Route = Callable[[pa.RecordBatch], Iterable[tuple[int, np.ndarray]]]
 
 
@@ -38,13 +40,15 @@ Route = Callable[[pa.RecordBatch], Iterable[tuple[int, np.ndarray]]]
 class Cells:
     """A tree of at most ``MAX_LEAVES`` leaves, small enough to send to every task, and the cells of each leaf.
 
-    A leaf is one cell unless it holds more than ``capacity`` points; then they are dealt by hash to several.
+    A leaf is one cell unless it holds more than ``capacity`` points; then its run of cells is halved in space
+    again and again. ``cuts`` has the axis, the value and, for points on the cut, the id hash that a cell starts from.
     """
 
     tree: BoxTree
     first_cells: np.ndarray
     n_points: int
     capacity: int
+    cuts: np.ndarray
 
     @property
     def count(self) -> int:
@@ -60,9 +64,16 @@ class Cells:
 
         @F.arrow_udf(IntegerType())
         def cell_of(features: pa.Array, id_hashes: pa.Array) -> pa.Array:
-            leaves = self.tree.locate(to_matrix(features))
+            vectors = to_matrix(features)
+            leaves = self.tree.locate(vectors)
             first, end = self.first_cells[leaves], self.first_cells[leaves + 1]
-            return pa.array(first + id_hashes.to_numpy() % (end - first), pa.int32())
+            while (end - first > 1).any():
+                middle = (first + end) // 2
+                axes, values, hashes = self.cuts[middle].T
+                offsets = self.tree.along(vectors, axes.astype(int)) - values
+                beyond = (middle == first) | (offsets > 0) | (offsets == 0) & (id_hashes.to_numpy() >= hashes)
+                first, end = np.where(beyond, middle, first), np.where(beyond, end, middle)
+            return pa.array(first, pa.int32())
 
         return points.withColumn("cell", cell_of("features", F.hash("record_id")))
 
@@ -71,26 +82,27 @@ class Cells:
         result = arrow_schema(schema)
         return _by_task(residents, "cell", self.count).applyInArrow(lambda rows: to_table(result, work(rows)), schema)
 
-    def send(self, travellers: DataFrame, route: Route) -> DataFrame:
-        """Copy rows to the cells of the leaves that ``route`` yields with their positions, all but their own.
+    def send(self, travellers: DataFrame, route: Route, radius: Radius) -> DataFrame:
+        """Copy rows to the other cells within their radius, in the leaves that ``route`` yields with their positions.
 
         The destination replaces ``cell``, and the origin becomes ``home``.
         """
 
         def copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                homes = batch["home"].to_numpy()
-                for leaf, rows in route(batch):
-                    for cell in range(*self.first_cells[leaf : leaf + 2]):
+                homes, placed = batch["home"].to_numpy(), self.tree.place(to_matrix(batch["features"]))
+                reach = radius(batch) * (1 + TOLERANCE) + placing_error(placed)
+                for leaf, routed in route(batch):
+                    for cell, rows in self._cells_near(leaf, routed, placed, reach):
                         if len(abroad := rows[homes[rows] != cell]):
                             yield batch.take(abroad).append_column("cell", pa.repeat(np.int32(cell), len(abroad)))
 
         leaving = travellers.withColumnRenamed("cell", "home")
         return leaving.mapInArrow(copies, leaving.withColumn("cell", F.lit(0)).schema)
 
-    def send_within(self, travellers: DataFrame, radius: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
+    def send_within(self, travellers: DataFrame, radius: Radius) -> DataFrame:
         """Send each row to the other cells that come within its radius of its ``features``."""
-        return self.send(travellers, lambda batch: self.tree.near(to_matrix(batch["features"]), radius(batch)))
+        return self.send(travellers, lambda batch: self.tree.near(to_matrix(batch["features"]), radius(batch)), radius)
 
     def side_by_side(
         self, left: DataFrame, right: DataFrame, work: PairWork, schema: str, key: str = "cell"
@@ -125,6 +137,24 @@ class Cells:
         hosts = residents.join(lanes, "cell").withColumn("lane", every_lane)
         return self.side_by_side(hosts, visitors.join(lanes, "cell").withColumn("lane", own_lane), work, schema, "lane")
 
+    def _cells_near(
+        self, leaf: int, rows: np.ndarray, placed: np.ndarray, reach: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Each cell of a leaf with those of ``rows`` that its cuts leave within reach."""
+        pending = [(*self.first_cells[leaf : leaf + 2], rows, np.zeros_like(placed[rows]))]
+        while pending:
+            first, end, rows, gaps = pending.pop()
+            if end - first == 1:
+                yield first, rows
+            elif end > first and len(rows):
+                middle = (first + end) // 2
+                axis, value = int(self.cuts[middle, 0]), self.cuts[middle, 1]
+                for half, side in (((first, middle), 1), ((middle, end), -1)):
+                    wider = gaps.copy()
+                    wider[:, axis] = np.maximum(gaps[:, axis], side * (placed[rows, axis] - value))
+                    inside = squared_norms(wider) <= reach[rows] ** 2
+                    pending.append((*half, rows[inside], wider[inside]))
+
 
 def plan_cells(points: DataFrame, n_points: int, capacity: int = MAX_CELL_POINTS) -> Cells:
     """Cells for ``n_points`` points: about one per core, and more once they would exceed their ``capacity``.
@@ -151,8 +181,38 @@ def plan_cells(points: DataFrame, n_points: int, capacity: int = MAX_CELL_POINTS
         return left[0] + right[0], np.minimum(left[1], right[1]), np.maximum(left[2], right[2])
 
     sizes, low, high = fold(points.select("features"), measure, merge)
-    first_cells = np.append(0, np.ceil(sizes / capacity).astype(int).cumsum())
-    return Cells(tree.with_boxes(low, high), first_cells, n_points, capacity)
+    first_cells = np.append(0, np.where(sizes > capacity, np.ceil(HEADROOM * sizes / capacity), sizes > 0).cumsum())
+    cells = Cells(tree.with_boxes(low, high), first_cells.astype(int), n_points, capacity, np.empty((0, 3)))
+    return replace(cells, cuts=_cut_full_leaves(points, cells)) if sizes.max() > capacity else cells
+
+
+def _cut_full_leaves(points: DataFrame, cells: Cells) -> np.ndarray:
+    """The ``cuts`` of all cells. Each leaf of several cells is split in a task, on a sample of its points."""
+    schema = "cell bigint, cut array<double>"
+    result = arrow_schema(schema)
+
+    def halve(first: int, end: int, vectors: np.ndarray, hashes: np.ndarray) -> Iterator[pa.RecordBatch]:
+        if end - first > 1 and len(vectors):
+            middle, axis = (first + end) // 2, cells.tree.place(vectors).var(axis=0).argmax()
+            values = cells.tree.along(vectors, np.full(len(vectors), axis))
+            below, above = np.split(np.lexsort([hashes, values]), [len(vectors) * (middle - first) // (end - first)])
+            yield to_batch(np.array([middle]), np.array([[axis, values[above[0]], hashes[above[0]]]]))
+            yield from halve(first, middle, vectors[below], hashes[below])
+            yield from halve(middle, end, vectors[above], hashes[above])
+
+    def cut_leaf(key: tuple, own: pa.Table) -> pa.Table:
+        first, end = cells.first_cells[key[0].as_py() :][:2]
+        return to_table(result, halve(first, end, to_matrix(own["features"]), own["id_hash"].to_numpy()))
+
+    @F.arrow_udf(IntegerType())
+    def leaf_of(features: pa.Array) -> pa.Array:
+        return pa.array(cells.tree.locate(to_matrix(features)), pa.int32())
+
+    sample = points.where(F.expr(uniform_draw(SEED, "record_id")) < SAMPLE_POINTS_PER_CUT / cells.capacity)
+    located = sample.select("features", F.hash("record_id").alias("id_hash"), leaf_of("features").alias("leaf"))
+    found, cuts = located.groupBy("leaf").applyInArrow(cut_leaf, schema).toArrow(), np.zeros((cells.count, 3))
+    cuts[found["cell"].to_numpy()] = to_matrix(found["cut"])
+    return cuts
 
 
 def _by_task(rows: DataFrame, key: str, tasks: int) -> GroupedData:
