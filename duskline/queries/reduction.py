@@ -51,7 +51,8 @@ def mds_embedding(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Every incident's place on a map that keeps distances as well as it can. Writes the map's stress."""
     cloud = read_cloud(spark, data_dir)
     fitted = mds.fit_distance_map(cloud)
-    report = local_frame(spark, [(fitted.stress, cloud.size)], "stress double, n_points bigint")
+    figures = [(fitted.stress, cloud.size, fitted.fell_back)]
+    report = local_frame(spark, figures, "stress double, n_points bigint, fell_back_to_pca boolean")
     write_parquet(report, f"{output_dir or new_folder(spark, 'mds')}/map_stress")
     return fitted.coordinates
 

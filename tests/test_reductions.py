@@ -111,3 +111,16 @@ def test_a_method_that_fails_falls_back_to_the_principal_plane(spark, tmp_path):
     fallen = comparison.where("status = 'pca_fallback'").select("method", "reconstruction_error")
     assert_same_rows(fallen, [("LLE", None)])
     assert_same_rows(*(spark.read.parquet(f"{tmp_path}/embedding_{name}") for name in ("lle", "pca")))
+
+
+def test_a_map_that_fails_only_while_it_is_written_falls_back_too(spark, tmp_path, monkeypatch):
+    def fail(vectors):
+        raise np.linalg.LinAlgError("a failure made up for the test")
+
+    def lazily_failing(cloud, seed):
+        return lle.LocalMap(cloud.with_columns(fail, "x double, y double").drop("features"), 0.0)
+
+    monkeypatch.setattr("duskline.plans.reductions.fit_local_map", lazily_failing)
+    comparison = write_reductions(cloud_of(spark, blobs([30, 30])[0]), str(tmp_path))
+    assert_same_rows(comparison.where("status = 'pca_fallback'").select("method"), [("LLE",)])
+    assert_same_rows(*(spark.read.parquet(f"{tmp_path}/embedding_{name}") for name in ("lle", "pca")))
