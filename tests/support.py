@@ -2,6 +2,7 @@
 
 import math
 import re
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -18,8 +19,8 @@ TABLES = ("incidents", *SCHEMAS)
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in TABLES:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return connection.sql(statement).to_arrow_table()
 
 
