@@ -32,6 +32,7 @@ MAX_STORED_CENTRES = 1_000
 COVERING_GAIN = 0.05
 SCREENING_GAIN = 1e-4
 FINAL_GAIN = 1e-6
+QUICK_FROM_SHARE = 1e-4
 
 
 @dataclass(frozen=True)
@@ -206,9 +207,9 @@ def kmeans_on_sample(sample: Block, k: int, rng: np.random.Generator, min_gain:
         outcomes = np.minimum(squared_distances(vectors[trials], vectors, middle), costs) @ weights
         chosen.append(trials[outcomes.argmin()])
         costs = np.minimum(costs, squared_norms(vectors - vectors[chosen[-1]]))
-    sites = vectors[chosen]
+    sites, tally = vectors[chosen], _quick_tallies(sample)
     for _ in range(MAX_ITERATIONS):
-        fit = KMeansFit.from_tally(sites, *_tally(sample, sites, _nearest(vectors, sites)))
+        fit = KMeansFit.from_tally(sites, *tally(sites))
         if fit.gain <= fit.inertia * min_gain:
             break
         sites = fit.means
@@ -247,7 +248,33 @@ def _tally_all(fits: Sequence[tuple[Callable[[Block], Block], np.ndarray]]) -> C
     """A summary of a block with one tally for each view and its sites. Each view is computed once."""
 
     def summarise(block: Block) -> list:
-        seen = {view: view(block) for view in {view for view, _ in fits}}
-        return [_tally(seen[view], sites, _nearest(seen[view].vectors, sites)) for view, sites in fits]
+        seen = {view: _quick_tallies(view(block)) for view in {view for view, _ in fits}}
+        return [seen[view](sites) for view, sites in fits]
 
     return summarise
+
+
+def _quick_tallies(block: Block) -> Callable[[np.ndarray], tuple]:
+    """A function from sites to the block's ``_tally`` by nearest site, which takes just two matrix products.
+
+    They sum around the block's mean instead of around each site. Where clusters are so tight that this would cost
+    precision, or a point lies exactly between two sites, the plain way is taken.
+    """
+    middle = block.vectors.sum(axis=0) / max(len(block.ids), 1)
+    centred = block.vectors - middle
+    terms = np.vstack([np.ones(len(centred)), centred.T, squared_norms(centred)])
+    weighted = (terms * block.weights).T
+
+    def tally(sites: np.ndarray) -> tuple:
+        shifts = sites - middle
+        closeness = np.column_stack([-squared_norms(shifts) / 2, shifts]) @ terms[:-1]
+        members = closeness == closeness.max(axis=0)
+        totals = members.astype(float) @ weighted
+        sizes, sums, norms = totals[:, 0], totals[:, 1:-1], totals[:, -1]
+        offsets = sums - sizes[:, None] * shifts
+        squares = norms - np.einsum("ki,ki->k", sums + offsets, shifts)
+        if np.count_nonzero(members) > len(centred) or squares.sum() <= QUICK_FROM_SHARE * norms.sum():
+            return _tally(block, sites, _nearest(block.vectors, sites))
+        return sizes, offsets, squares
+
+    return tally
