@@ -3,7 +3,6 @@
 import random
 import re
 
-import duckdb
 import pytest
 
 from duskline.frames import local_frame
@@ -11,7 +10,7 @@ from duskline.llm import queries
 from duskline.llm.decontamination import drop_contaminated, find_contamination
 from duskline.llm.queries_sql import BENCHMARK_OVERLAP
 from tests.llm.corpus import ascii_lower, documents_of
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, run_sql
 
 
 def words_of(text):
@@ -40,10 +39,7 @@ def numbered(first, end):
 
 
 def test_the_query_agrees_with_sql(spark, corpus_dir):
-    with duckdb.connect() as connection:
-        for name in ("documents", "benchmark"):
-            connection.execute(f"CREATE VIEW {name} AS FROM '{corpus_dir}/{name}.parquet'")
-        expected = connection.sql(BENCHMARK_OVERLAP).to_arrow_table()
+    expected = run_sql(corpus_dir, BENCHMARK_OVERLAP)
     assert any(expected["contaminated"].to_pylist())
     assert_same_rows(queries.benchmark_contamination(spark, corpus_dir), expected)
 
