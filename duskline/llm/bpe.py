@@ -26,7 +26,7 @@ from duskline.llm.batches import map_texts, per_worker, text_slices
 from duskline.llm.merges import MergeTable
 from duskline.llm.transducer import Transducer, compile_transducer
 from duskline.llm.words import split_words
-from duskline.session import new_folder
+from duskline.session import checkpoint, new_folder
 from duskline.sources.folders import in_task, qualified
 
 LEXICON_WORDS = 150_000
@@ -92,7 +92,7 @@ class Lexicon:
 
 
 def build_lexicon(documents: DataFrame, tokenizer_path: str, max_words: int = LEXICON_WORDS) -> Lexicon:
-    """Count the words of all documents and compile the ``max_words`` most frequent into the shared folder.
+    """Count the words of all documents and compile up to ``max_words`` of the most frequent into the shared folder.
 
     A lexicon only saves time: any one gives the same ids for any text.
     """
@@ -107,7 +107,7 @@ def build_lexicon(documents: DataFrame, tokenizer_path: str, max_words: int = LE
 
     seen = documents.select("text").mapInArrow(count, "word binary, n bigint")
     counts = seen.where(F.length("word") <= LEXICON_WORD_BYTES).groupBy("word").agg(F.sum("n").alias("n"))
-    frequent = counts.where("n > 1").orderBy(F.desc("n"), "word").limit(max_words).toArrow()["word"].to_pylist()
+    frequent = _most_frequent(checkpoint(counts.where("n > 1")), max_words)
     ids = vocabulary.merge([word.decode(errors="replace") for word in frequent]).to_pylist()
 
     uri = qualified(spark, f"{new_folder(spark, 'lexicon')}.arrow")
@@ -164,3 +164,14 @@ def encode_texts(texts: pa.Array, vocabulary: Vocabulary, transducer: Transducer
     by_word = pa.concat_arrays([looked_up, vocabulary.merge(unseen)]).take(places[distinct.indices.to_numpy()])
     ids, offsets = ragged.from_lists(by_word)
     return ids, offsets[words.bounds]
+
+
+def _most_frequent(counts: DataFrame, max_words: int) -> list[bytes]:
+    """The words above the lowest count that leaves no more than ``max_words``.
+
+    A sorted limit would gather that many from every partition in one task. The histogram used instead is small, since
+    n words in all allow fewer than sqrt(2n) different counts.
+    """
+    histogram = counts.groupBy("n").count().toArrow().sort_by([("n", "descending")])
+    too_rare = histogram["n"].to_numpy()[histogram["count"].to_numpy().cumsum() > max_words].max(initial=0)
+    return counts.where(F.col("n") > int(too_rare)).toArrow()["word"].to_pylist()
