@@ -68,7 +68,7 @@ class FileIngest:
         if "content" in files.columns:
             files = files.withColumn("n_bytes", F.length("content"))
         known = self.deliveries().where(F.col("batch") < batch_no).select("content_md5").distinct()
-        sheets = parse_files(files.where(is_event_file("source_file")), self.piece_bytes, known)
+        sheets = parse_files(files.where(is_event_file("source_file")), self.piece_bytes, known, transient=True)
 
         first_names = sheets.paths.groupBy("content_md5").agg(F.min_by("source_file", "file_path").alias("source_file"))
         fresh = sheets.contents().where("defect IS NULL").join(first_names, "content_md5")
