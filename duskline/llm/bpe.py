@@ -32,6 +32,10 @@ from duskline.sources.folders import in_task, qualified
 LEXICON_WORDS = 150_000
 LEXICON_WORD_BYTES = 32
 
+# No two of these code points combine under Unicode normalisation.
+LATIN_CODES = range(0x21, 0x250)
+TRAILING_MARKS = '!"#$%&()*,-.:;?'
+
 
 class Vocabulary:
     """The rules of one tokenizer file, which must spell every byte so that no id stands for the unknown."""
@@ -59,15 +63,25 @@ class Vocabulary:
         tokens = {number: token for token, number in (numbers | self._special).items()}
         self._tokens = pa.array([tokens.get(number) for number in range(max(tokens) + 1)])
 
+        # Most words are Latin letters and perhaps marks. The library is asked about each of those once, not per word.
+        self._spellings = {
+            code: piece
+            for code in LATIN_CODES
+            for piece in self._pieces(chr(code))
+            if self._pieces(f"a{chr(code) * 2}a") == [f"a{piece * 2}a"]
+        }
+        marks = "".join(mark for mark in TRAILING_MARKS if self._pieces(f"a{mark * 2}.") == ["a", f"{mark * 2}."])
+        plain_letters = re.escape("".join(map(chr, self._spellings)))
+        self._plain_word = re.compile(f"([{plain_letters}]++)([{re.escape(marks) or ' '}]*+)").fullmatch
+
     def merge(self, words: Sequence[str]) -> pa.ListArray:
-        """The ids of each word, by the merge rules."""
+        """The ids of each word, which holds no space, by the merge rules."""
         pieces, word_ends = [], [0]
         for word in words:
-            for part in self._between_special(word):
-                if part in self._special:
-                    pieces.append(self._special_letters[part])
-                else:
-                    pieces += [piece for piece, _ in self._split(self._normalise(part))]
+            if plain := self._plain_word(word):
+                pieces += filter(None, (plain[1].translate(self._spellings), plain[2]))
+            else:
+                pieces += self._pieces(word)
             word_ends.append(len(pieces))
         letters = np.frombuffer("".join(pieces).encode("utf-32-le"), "<u4")
         offsets = ragged.offsets_of(np.fromiter(map(len, pieces), np.int64))
@@ -82,6 +96,16 @@ class Vocabulary:
             ids, offsets = ids[known], ragged.offsets_of(known)[offsets]
         return pc.binary_join(ragged.to_lists(self._tokens.take(ids), offsets), " ")
 
+    def _pieces(self, word: str) -> list[str]:
+        """The parts of a word that are merged separately, spelt with one letter for each byte."""
+        pieces = []
+        for part in self._between_special(word):
+            if part in self._special:
+                pieces.append(self._special_letters[part])
+            else:
+                pieces += [piece for piece, _ in self._split(self._normalise(part))]
+        return pieces
+
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -108,7 +132,7 @@ def build_lexicon(documents: DataFrame, tokenizer_path: str, max_words: int = LE
     seen = documents.select("text").mapInArrow(count, "word binary, n bigint")
     counts = seen.where(F.length("word") <= LEXICON_WORD_BYTES).groupBy("word").agg(F.sum("n").alias("n"))
     frequent = _most_frequent(checkpoint(counts.where("n > 1")), max_words)
-    ids = vocabulary.merge([word.decode(errors="replace") for word in frequent]).to_pylist()
+    ids = vocabulary.merge([word[:-1].decode(errors="replace") for word in frequent]).to_pylist()
 
     uri = qualified(spark, f"{new_folder(spark, 'lexicon')}.arrow")
     file_system, path = in_task(uri)
