@@ -47,6 +47,15 @@ def test_pieces_are_joined_exactly_as_by_all_pairs(vectors, radius, piece_size):
     assert joined.tolist() == expected.tolist()
 
 
+@pytest.mark.parametrize("seed", range(8))
+def test_tight_clumps_that_touch_only_at_their_rims_are_joined(seed):
+    rng, pieces = np.random.default_rng(seed), np.arange(1_200) % 30
+    vectors = np.outer(rng.uniform(1.0, 1.08, 30).cumsum()[pieces], [1, 0]) + rng.uniform(-0.025, 0.025, (1_200, 2))
+    _, joined = join_touching(vectors, pieces, vectors, pieces, 1.0)
+    assert 1 < len(set(joined)) < 30
+    assert joined[pieces].tolist() == plain.dbscan(np.arange(1_200), vectors, 1.0, 1)[1].tolist()
+
+
 @repeatable
 @given(st.integers(0, 2**32), st.integers(1, 59))
 def test_merged_moments_are_those_of_all_rows(seed, cut):
