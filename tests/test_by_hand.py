@@ -6,7 +6,16 @@ import pandas as pd
 import pytest
 
 from duskline.frames import local_frame
-from duskline.operators import cluster_summaries, departments, disparity, features, geography, imputation, profile
+from duskline.operators import (
+    cluster_summaries,
+    departments,
+    disparity,
+    features,
+    geography,
+    imputation,
+    profile,
+    twilight,
+)
 from duskline.operators.cleaning import collapse_copies, fit_cleaning, with_unified_race
 from duskline.plans.prepare import base_features
 from duskline.queries import audit, preparation
@@ -153,6 +162,13 @@ def test_a_legend_counts_only_located_events_of_known_race(spark, residents):
     )
 
 
+def test_twilight_stops_are_counted_by_local_year_and_light(spark):
+    rows = [("2015-12-31 23:59:59", True, True), ("2016-01-01", True, True), ("2016-06-01", True, False)]
+    stops = local_frame(spark, [*rows, ("2016-06-01", False, False)], "at string, is_dark boolean, is_black boolean")
+    years = twilight.by_year(stops.selectExpr("*", "'11-00001' AS dept_id", "CAST(at AS timestamp_ntz) AS stopped_at"))
+    assert_same_rows(years.drop("dept_id"), [(2015, True, 1, 100.0), (2016, True, 2, 50.0), (2016, False, 1, 0.0)])
+
+
 def test_a_clusters_mix_counts_unknown_race_only_in_its_size(incidents, cities):
     assert_same_rows(
         cluster_summaries.composition(incidents.selectExpr("*", "record_id div 4 AS cluster"), cities),
