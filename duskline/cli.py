@@ -11,8 +11,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duskline.functions.headers import FieldPatterns, HeaderRules
 from duskline.functions.statistics import SEED
+from duskline.plans.cluster_report import write_cluster_report
+from duskline.plans.harmonise import harmonise
+from duskline.plans.labelling import save_labelling_run, write_labels
 from duskline.plans.load import load_incidents
+from duskline.plans.prepare import prepare_table
 from duskline.plans.report import RECORDED_FIELDS, ReportInputs, write_report
 from duskline.plans.runs import load_run, write_run_report
 from duskline.plans.study import run_study
@@ -42,14 +47,11 @@ def _parser() -> argparse.ArgumentParser:
     folders.add_argument("--output-dir", required=True, help="a new folder for the results")
 
     reporting = argparse.ArgumentParser(add_help=False, parents=[folders])
-    reporting.add_argument(
-        "--header",
-        nargs=2,
-        action="append",
-        default=[],
-        metavar=("FIELD", "PATTERN"),
-        help="a regular expression for headers that hold a field of the report, such as: subject_race DESCENT",
-    )
+    pairs = {"nargs": 2, "action": "append", "default": []}
+    patterns = pairs | {"metavar": ("FIELD", "PATTERN")}
+    reporting.add_argument("--header", **patterns, help="a regular expression for headers that hold a report field")
+    reporting.add_argument("--bar", **patterns, help="a regular expression for headers that never hold that field")
+    reporting.add_argument("--by-substring", action="store_true", help="take the leftmost header with LAT, YEAR, ...")
 
     study = jobs.add_parser("study", parents=[reporting], help="from raw CSV files to a champion clustering and report")
     study.add_argument("--coordinates", nargs="*", help="the numeric columns that are places and not measures")
@@ -64,6 +66,28 @@ def _parser() -> argparse.ArgumentParser:
     report = jobs.add_parser("report", parents=[reporting], help="write the disparity tables, from tables or raw files")
     report.set_defaults(job=_report)
 
+    events = jobs.add_parser("harmonise", parents=[reporting], help="turn raw files into stop, force and arrest tables")
+    events.set_defaults(job=_harmonise)
+
+    table = argparse.ArgumentParser(add_help=False)
+    table.add_argument("--incidents", required=True, help="a Parquet table of raw incidents with a record_id")
+
+    prepare = jobs.add_parser("prepare", parents=[table], help="build scaled features from a table with any columns")
+    prepare.add_argument("--output-dir", required=True, help="a new folder for the matrix, roles and ratio operands")
+    prepare.add_argument("--role", **pairs, metavar=("COLUMN", "ROLE"), help="make a column numeric, geo or text")
+    prepare.set_defaults(job=_prepare)
+
+    fit = jobs.add_parser("fit", parents=[table], help="fit features and three cluster models, to label with later")
+    fit.add_argument("--run-dir", required=True, help="the folder to save the run in")
+    fit.add_argument("--clusters", type=int, required=True, help="the number of clusters")
+    fit.add_argument("--seed", type=int, default=SEED, help="the seed of every random draw")
+    fit.set_defaults(job=_fit)
+
+    label = jobs.add_parser("label", parents=[table], help="label incidents with a saved run, fitting nothing")
+    label.add_argument("--run-dir", required=True, help="the folder of 'fit', or the 'run' folder of a study")
+    label.add_argument("--output-dir", required=True, help="a new folder for the labels")
+    label.set_defaults(job=_label)
+
     clusters = jobs.add_parser("clusters", help="describe the clusters of a saved run without recomputing it")
     clusters.add_argument("--run-dir", required=True, help="the 'run' folder of a study")
     clusters.add_argument("--output-dir", help="a new folder for the report's tables on the clusters and models")
@@ -88,14 +112,40 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return write_report(inputs, options.output_dir)
 
 
+def _harmonise(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    records = harmonise(spark, options.data_dir, options.output_dir, _headers(options))
+    return records.groupBy("incident_type", "race_header").agg(F.count("*").alias("n_records"))
+
+
+def _prepare(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return prepare_table(spark.read.parquet(options.incidents), options.output_dir, dict(options.role)).candidates
+
+
+def _fit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    save_labelling_run(spark.read.parquet(options.incidents), options.clusters, options.run_dir, options.seed)
+    return load_run(spark, options.run_dir).summary().orderBy("cluster")
+
+
+def _label(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    labels = write_labels(spark.read.parquet(options.incidents), options.run_dir, options.output_dir)
+    counts = F.count("*").alias("n_records"), F.count_if("is_outlier").alias("n_outliers")
+    return labels.groupBy("kmeans_cluster").agg(*counts).orderBy("kmeans_cluster")
+
+
 def _clusters(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     run = load_run(spark, options.run_dir)
+    if options.output_dir and "departments" in run.tables:
+        return write_cluster_report(spark, options.run_dir, options.output_dir).orderBy("model", "cluster")
     return (write_run_report(run, options.output_dir) if options.output_dir else run.summary()).orderBy("cluster")
 
 
-def _headers(options: argparse.Namespace) -> dict[str, list[str]]:
+def _headers(options: argparse.Namespace) -> HeaderRules:
+    return HeaderRules(_by_field(options.header), _by_field(options.bar), options.by_substring)
+
+
+def _by_field(pairs: Sequence[Sequence[str]]) -> FieldPatterns:
     patterns: dict[str, list[str]] = {field: [] for field in RECORDED_FIELDS}
-    for field, pattern in options.header:
+    for field, pattern in pairs:
         if field not in patterns:
             raise ValueError(f"{field} is not one of the fields {', '.join(RECORDED_FIELDS)}.")
         patterns[field].append(pattern)

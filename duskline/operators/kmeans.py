@@ -133,13 +133,7 @@ def micro_clusters(cloud: PointCloud, count: int, seed: int = SEED) -> KMeansFit
 
 def numbered_by_first_record(cloud: PointCloud, fit: KMeansFit) -> KMeansFit:
     """The same partition without empty clusters, numbered from 0 in the order of their smallest ``record_id``."""
-
-    def smallest_ids(block: Block) -> np.ndarray:
-        smallest = np.full(len(fit.sites), np.iinfo(np.int64).max)
-        np.minimum.at(smallest, fit.label(block.vectors), block.ids)
-        return smallest
-
-    order = np.argsort(cloud.fold(smallest_ids, np.minimum))
+    order = cloud.first_record_order(fit.label, len(fit.sites))
     return fit.select(order[fit.sizes[order] > 0])
 
 

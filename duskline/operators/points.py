@@ -83,6 +83,16 @@ class PointCloud:
         source = self._packed() if is_packed else self.points
         return source.mapInArrow(extend, f"record_id bigint, features array<double>, {schema}")
 
+    def first_record_order(self, label: Callable[[np.ndarray], np.ndarray], n_clusters: int) -> np.ndarray:
+        """The clusters that ``label`` numbers from 0, in the order of their smallest ``record_id``; empty ones last."""
+
+        def smallest_ids(block: Block) -> np.ndarray:
+            smallest = np.full(n_clusters, np.iinfo(np.int64).max)
+            np.minimum.at(smallest, label(block.vectors), block.ids)
+            return smallest
+
+        return np.argsort(self.fold(smallest_ids, np.minimum), kind="stable")
+
     def coreset(self, size: int = CORESET_SIZE, min_distinct: int = 1, seed: int = SEED) -> Block:
         """About ``size`` weighted points that stand for all, to start fits from (Bachem, Lucic and Krause, 2018).
 
@@ -112,6 +122,20 @@ class PointCloud:
         return checkpoint(dealt.mapInArrow(_pack, "ids binary, vectors binary"))
 
 
+def with_derived(points: DataFrame, compute: Callable[[np.ndarray], Sequence[np.ndarray]], schema: str) -> DataFrame:
+    """Put the columns of ``schema``, which ``compute`` derives from a matrix of ``features``, in place of those.
+
+    Unlike ``PointCloud.with_columns``, this carries the points' other columns along, which saves joining them back.
+    """
+
+    def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            derived = compute(arrays.to_matrix(batch["features"]))
+            yield arrays.to_batch(*batch.drop_columns("features").columns, *derived)
+
+    return points.mapInArrow(derive, f"{points.drop('features').schema.toNullable().toDDL()}, {schema}")
+
+
 def _concatenate(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> list[np.ndarray]:
     return [np.concatenate(pair) for pair in zip(left, right, strict=True)]
 

@@ -5,7 +5,7 @@ A value is missing if it is null or NaN. Empty strings and infinities are values
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -29,6 +29,9 @@ FLAG_ABOVE = 0.05
 # A string column with this many levels is free text.
 TEXT_FROM_LEVELS = 500
 
+# For each inferred role, the roles that a caller may give the column instead.
+OTHER_ROLES = {"numeric": ("geo",), "geo": ("numeric",), "categorical": ("text",)}
+
 
 @dataclass(frozen=True)
 class Gaps:
@@ -194,6 +197,27 @@ def column_roles(incidents: DataFrame) -> DataFrame:
     return distinct.selectExpr(f"inline({sql.array(map(describe, data_columns(incidents)))})")
 
 
+def infer_roles(incidents: DataFrame) -> dict[str, str]:
+    """The roles of ``column_roles`` for the double and string columns, without counting the values of free text."""
+    strings = string_columns(incidents)
+    roles = {SOURCE_COLUMN: "source"} | dict.fromkeys(strings, "text")
+    roles |= dict.fromkeys(count_levels(incidents, strings), "categorical")
+    roles |= dict.fromkeys(measure_columns(incidents), "numeric") | dict.fromkeys(coordinate_columns(incidents), "geo")
+    return {column: roles[column] for column in data_columns(incidents) if column in roles}
+
+
+def override_roles(inferred: Mapping[str, str], overrides: Mapping[str, str]) -> dict[str, str]:
+    """The roles after a caller's overrides, whose names may be in any case. Raises ``ValueError`` for a wrong one."""
+    columns, final = {column.lower(): column for column in inferred}, dict(inferred)
+    for name, role in overrides.items():
+        if (column := columns.get(name.lower())) is None:
+            raise ValueError(f"There is no double or string column {name} to make {role}.")
+        if role not in (possible := (inferred[column], *OTHER_ROLES.get(inferred[column], ()))):
+            raise ValueError(f"{column} can be {' or '.join(possible)}, but not {role}.")
+        final[column] = role
+    return final
+
+
 def count_levels(
     incidents: DataFrame, columns: Sequence[str], among: str = "true", free_text: Sequence[str] | None = None
 ) -> dict[str, dict[str, int]]:

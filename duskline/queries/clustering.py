@@ -13,12 +13,12 @@ from duskline.operators.neighbours import find_neighbours
 from duskline.operators.partitions import Partitions, describe_partitions
 from duskline.operators.pca import fit_pca
 from duskline.operators.ward_tree import merge_tree
+from duskline.plans import cluster_report, labelling, runs
 from duskline.plans import clustering as jobs
-from duskline.plans import runs
 from duskline.queries.inputs import read_cloud, read_start_centres
-from duskline.session import concurrently, new_folder
+from duskline.session import new_folder
 from duskline.sources.sinks import write_parquet, write_summary_csv
-from duskline.sources.tables import VECTOR_SIZE, read_table
+from duskline.sources.tables import VECTOR_SIZE, read_table, read_tables
 
 PATTERNS = 7
 DENSITY = Density(radius=0.6, min_points=10)
@@ -32,11 +32,13 @@ def choose_cluster_count(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def compare_cluster_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Four kinds of clustering ranked by three validity indices. Writes their labels and the champion."""
-    cloud, folder = read_cloud(spark, data_dir), _folder(spark, output_dir)
-    models, density = concurrently(
-        spark, lambda: jobs.write_models_of_k(cloud, PATTERNS, folder), lambda: jobs.best_density_clusters(cloud)
-    )
-    return jobs.write_contest(models, density, folder).comparison
+    _, contest = jobs.hold_contest(read_cloud(spark, data_dir), PATTERNS, _folder(spark, output_dir))
+    return contest.comparison
+
+
+def champion_diagnostics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every incident's cluster and silhouette under the champion, and its posteriors under the saved mixture."""
+    return jobs.write_diagnostics(read_cloud(spark, data_dir), PATTERNS, _folder(spark, output_dir))
 
 
 def gap_statistic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,17 +169,33 @@ def save_and_reload_run(spark: SparkSession, data_dir: str, output_dir: str | No
     run = runs.Run(
         records=runs.with_incidents(points.selectExpr("record_id", "cluster", "x AS pc1", "y AS pc2"), incidents),
         figures=local_frame(spark, [(incidents.count(), pca.n_kept)], "n_raw bigint, n_components_95 int"),
-        tables={
-            "centres": kmeans.centres_table(spark, centres),
-            "variance_ratios": pca.scree(spark),
-            "loadings": pca.loadings(spark),
-        },
+        tables={"centres": kmeans.centres_table(spark, centres)} | pca.to_tables(spark),
     )
     run_dir = _folder(spark, output_dir)
     runs.save_run(run, run_dir)
     return runs.summarise_saved_run(spark, run_dir)
 
 
+def report_from_saved_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Save the vote on k, its stability and four models as a ``run``, then write a ``report`` from that folder alone.
+
+    Returns every model's clusters with their size, inertia and centroid, beside the model's indices.
+    """
+    folder, context = _folder(spark, output_dir), read_tables(spark, data_dir, "incidents", "departments")
+    cluster_report.save_complete_run(read_cloud(spark, data_dir), *context, f"{folder}/run")
+    return cluster_report.write_cluster_report(spark, f"{folder}/run", f"{folder}/report").drop("saved_label")
+
+
+def label_from_saved_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fit features, components and three models of seven clusters as a ``run``, then label the raw incidents from it.
+
+    Every incident is treated as new, so outliers get ``labels`` too.
+    """
+    folder, incidents = _folder(spark, output_dir), read_table(spark, data_dir, "incidents")
+    labelling.save_labelling_run(incidents, PATTERNS, f"{folder}/run")
+    return labelling.write_labels(incidents, f"{folder}/run", folder)
+
+
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points with the id of their nearest stored centre as ``cluster``."""
     return kmeans.assign_to_centres(read_cloud(spark, data_dir).points, read_start_centres(spark, data_dir))

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from duskline.frames import stacked
+from duskline.functions.headers import HeaderRules
 from duskline.operators import file_audit
+from duskline.plans.harmonise import harmonise
 from duskline.plans.load import load_incidents
 from duskline.session import new_folder
 from duskline.sources.csv_records import Sheets, parse_files
@@ -26,6 +28,13 @@ CORE_FIELDS = {
     "LOCATION_LONGITUDE": "double",
 }
 
+HARMONISED_FIELDS = (
+    *("subject_race", "subject_gender", "officer_race", "incident_year", "location_latitude", "location_longitude"),
+    *("incident_date", "incident_reason", "reason_for_force", "type_of_force_used"),
+)
+# An officer's length of service is not the year of an incident.
+DELIVERED_HEADERS = HeaderRules(barred={"incident_year": (r"^OFFICER_YEARS_ON_FORCE\z",)}, by_substring=True)
+
 
 def discover_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every CSV file, with whether its name marks police events and whether a load would take it."""
@@ -74,5 +83,16 @@ def load_incident_folder(spark: SparkSession, data_dir: str, output_dir: str | N
     return stacked(load.cells.by_header(CORE_FIELDS)).drop("record_id")
 
 
+def harmonise_event_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, headers: HeaderRules = DELIVERED_HEADERS
+) -> DataFrame:
+    """Every loaded record's origin and report fields, each from its file's leftmost fitting column, as recorded.
+
+    Writes them as stop, force and arrest tables, in a folder on which every disparity query can run.
+    """
+    records = harmonise(spark, data_dir, output_dir or new_folder(spark, "events"), headers)
+    return records.select("file_path", "dept_id", "incident_type", "race_header", *HARMONISED_FIELDS)
+
+
 def _source_sheets(spark: SparkSession, data_dir: str) -> Sheets:
     return parse_files(csv_files(read_delivery(spark, data_dir)).where(file_audit.is_source_file()))

@@ -205,7 +205,7 @@ def test_a_caller_can_say_which_columns_are_coordinates(spark):
     table = spark.range(1, 5).selectExpr("id AS record_id", *(f"double(id) AS {name}" for name in columns))
     for chosen, expected in ((None, ["total_force_2016", "y"]), (["y"], [*columns[:3], "force_rate_per_pop"])):
         rules = fit_cleaning(table, chosen)
-        assert list(base_features(rules.apply(table), rules)) == expected
+        assert list(base_features(rules.apply(table), rules).expressions()) == expected
 
 
 def test_every_race_but_the_officers_has_its_spellings_merged(spark):

@@ -8,6 +8,7 @@ import pytest
 
 from duskline import cli
 from duskline.plans.clustering import LABEL_COLUMNS, MODEL_TABLES
+from duskline.plans.labelling import load_labeller
 from duskline.plans.runs import REPORTED_TABLES, load_run, summarise_saved_run
 from duskline.queries.clustering import save_and_reload_run
 from duskline.queries.study import incident_study_end_to_end
@@ -53,6 +54,9 @@ def test_the_saved_models_alone_give_every_label_again(spark, study):
     assert_same_rows(run.label(matrix), run.records["record_id", "cluster"])
     for model in MODEL_TABLES:
         assert_same_rows(run.label(matrix, model), run.records["record_id", LABEL_COLUMNS[model]])
+    raw = load_labeller(spark, f"{study[1]}/run")(spark.read.parquet(f"{study[1]}/load/incidents"))
+    fitted = run.records.select("record_id", "pc1", *(LABEL_COLUMNS[model] for model in MODEL_TABLES))
+    assert_same_rows(raw[~raw.is_outlier]["record_id", "pc1", "kmeans_cluster", "gmm_cluster", "ward_cluster"], fitted)
     assert run.tables["scales"].count() == study[0][0].n_features
     members = pd.read_parquet(study[1] / "models/mixture_memberships")
     assert members["posteriors"].map(sum).to_numpy() == pytest.approx(1)
