@@ -197,11 +197,10 @@ def column_roles(incidents: DataFrame) -> DataFrame:
     return distinct.selectExpr(f"inline({sql.array(map(describe, data_columns(incidents)))})")
 
 
-def infer_roles(incidents: DataFrame) -> dict[str, str]:
-    """The roles of ``column_roles`` for the double and string columns, without counting the values of free text."""
-    strings = string_columns(incidents)
-    roles = {SOURCE_COLUMN: "source"} | dict.fromkeys(strings, "text")
-    roles |= dict.fromkeys(count_levels(incidents, strings), "categorical")
+def infer_roles(incidents: DataFrame, categorical: Sequence[str]) -> dict[str, str]:
+    """The roles of ``column_roles`` for the double and string columns, given which of them are ``categorical``."""
+    roles = {SOURCE_COLUMN: "source"} | dict.fromkeys(string_columns(incidents), "text")
+    roles |= dict.fromkeys(categorical, "categorical")
     roles |= dict.fromkeys(measure_columns(incidents), "numeric") | dict.fromkeys(coordinate_columns(incidents), "geo")
     return {column: roles[column] for column in data_columns(incidents) if column in roles}
 
