@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import math
 import operator
 import pickle
@@ -102,6 +103,15 @@ def add(left: Any, right: Any) -> Any:
     return left + right
 
 
+def settle_worker() -> None:
+    """In a task, exempt what its Python worker has loaded so far from garbage collection. Later calls do nothing.
+
+    Spark runs a full collection after every task, and walking NumPy, pandas and Arrow outlasts a short pass.
+    """
+    if TaskContext.get() and not gc.get_freeze_count():
+        gc.freeze()
+
+
 def fold(
     frame: DataFrame,
     summarise: Callable[[pa.RecordBatch], Summary],
@@ -124,6 +134,7 @@ def fold(
             yield pa.record_batch({"part": part, "summary": [pickle.dumps(reduce(merge, remaining, first))]})
 
     def of_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        settle_worker()
         return merged(summarise(batch) for batch in batches if batch.num_rows)
 
     def of_summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
