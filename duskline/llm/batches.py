@@ -13,7 +13,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from duskline.arrays import to_batch
+from duskline.arrays import settle_worker, to_batch
 from duskline.functions.sql import quoted
 
 Tool = TypeVar("Tool")
@@ -23,6 +23,7 @@ SLICE_BYTES = 1 << 20
 
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
     """Runs of rows with about ``SLICE_BYTES`` of text, and those texts with null as empty. No text is ever cut."""
+    settle_worker()
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         firsts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES, prepend=-1))

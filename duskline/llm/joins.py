@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duskline.frames import broadcast_if_small, lookup_join
+from duskline.frames import MAX_BROADCAST_ROWS, lookup_join
+from duskline.llm.bloom import probe
 from duskline.session import checkpoint
 
 
@@ -20,14 +21,14 @@ def left_lookup(rows: DataFrame, lookup: DataFrame, key: str, salt_by: str) -> D
     return lookup_join(rows, kept, kept.count(), [key], salt_by, "left")
 
 
-def with_keys(documents: DataFrame, keys: DataFrame) -> DataFrame:
+def with_keys(documents: DataFrame, keys: DataFrame, max_broadcast: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """The documents whose ``row_key`` is among ``keys``, with all their columns."""
-    return _filtered(documents, keys, "left_semi")
+    return _filtered(documents, keys, "left_semi", max_broadcast)
 
 
-def without_keys(documents: DataFrame, keys: DataFrame) -> DataFrame:
+def without_keys(documents: DataFrame, keys: DataFrame, max_broadcast: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """The documents whose ``row_key`` is not among ``keys``, with all their columns."""
-    return _filtered(documents, keys, "left_anti")
+    return _filtered(documents, keys, "left_anti", max_broadcast)
 
 
 def unused_name(frame: DataFrame, name: str) -> str:
@@ -38,8 +39,12 @@ def unused_name(frame: DataFrame, name: str) -> str:
     return name
 
 
-def _filtered(documents: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """Texts are shuffled only if the keys are too many to broadcast."""
-    name = unused_name(documents, "row_key")
+def _filtered(documents: DataFrame, keys: DataFrame, how: str, max_broadcast: int) -> DataFrame:
+    """Few keys are broadcast. More go into a Bloom filter of their ids, and only the texts that pass it are shuffled."""
+    name, possible = unused_name(documents, "row_key"), unused_name(documents, "possible")
     listed = checkpoint(keys.select(F.col("row_key").alias(name)))
-    return documents.join(broadcast_if_small(listed, listed.count()), row_key() == F.col(name), how)
+    if listed.count() <= max_broadcast:
+        return documents.join(F.broadcast(listed), row_key() == F.col(name), how)
+    probed = probe(documents, F.xxhash64("doc_id"), listed.select(F.xxhash64(F.col(name)["doc_id"])), possible)
+    decided = probed.where(F.col(possible)).drop(possible).join(listed, row_key() == F.col(name), how)
+    return decided if how == "left_semi" else decided.union(probed.where(~F.col(possible)).drop(possible))

@@ -1,7 +1,7 @@
 """Judging URLs by host and path rules and by a block list of any length, in Spark SQL alone.
 
-The list is condensed into a blocked Bloom filter (Putze et al., 2007) of bounded size, which every page probes where it
-lies. Only the possible hits are shuffled into an exact hash join with the list, which removes the false ones.
+The list is condensed into a blocked Bloom filter of bounded size, which every page probes where it lies. Only the
+possible hits are shuffled into an exact hash join with the list, which removes the false ones.
 """
 
 from __future__ import annotations
@@ -13,12 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duskline.frames import salted_join
+from duskline.llm.bloom import MAX_BLOCKS, probe
 from duskline.session import checkpoint
 
-BITS_PER_URL = 16
-WORDS_PER_BLOCK = 8
-MAX_BLOCKS = 1 << 19
-
 # Query parameters that track a visit and do not choose the page.
 TRACKING_PARAMETER = "^(utm_[a-z]+|gclid|fbclid|msclkid|ref)(=|$)"
 
@@ -47,7 +44,8 @@ def judge_urls(
     url = F.col("url")
     listed = checkpoint(block_list.select(canonical_url(url).alias("canonical_url")).dropna().distinct())
     parts = {"host": host(url), "path": path(url), "canonical_url": canonical_url(url)}
-    probed = probe(pages.withColumns(parts).select("page_id", *parts), listed, max_blocks)
+    parsed = pages.withColumns(parts).select("page_id", *parts)
+    probed = probe(parsed, F.col("canonical_url"), listed, "possible", max_blocks)
 
     exact = listed.withColumn("listed", F.lit(True)).hint("shuffle_hash")
     confirmed = salted_join(checkpoint(probed.where("possible")), exact, ["canonical_url"], "page_id", "left")
@@ -80,21 +78,6 @@ def canonical_url(url: Column) -> Column:
     return F.when(site != "", F.concat_ws("?", F.concat(site, page), F.nullif(F.array_join(chosen, "&"), F.lit(""))))
 
 
-def probe(urls: DataFrame, listed: DataFrame, max_blocks: int = MAX_BLOCKS) -> DataFrame:
-    """Add ``possible``: true for every ``canonical_url`` that is ``listed``, and for about one in a thousand others.
-
-    A URL belongs to one block of 512 bits and sets one bit in each of the block's words.
-    """
-    n_blocks = min(listed.count() * BITS_PER_URL // (64 * WORDS_PER_BLOCK) + 1, max_blocks)
-    hashes = [f"pmod(xxhash64(canonical_url), {n_blocks}) AS block", "xxhash64(1, canonical_url) AS bits"]
-    masks = {f"word_{i}": f"shiftleft(1L, int(shiftright(bits, {6 * i}) & 63))" for i in range(WORDS_PER_BLOCK)}
-    words = (F.expr(f"bit_or({mask}) AS {word}") for word, mask in masks.items())
-    blocks = checkpoint(listed.selectExpr(*hashes).groupBy("block").agg(*words))
-    all_set = " AND ".join(f"{word} & {mask} != 0" for word, mask in masks.items())
-    looked_up = urls.selectExpr("*", *hashes).join(F.broadcast(blocks), "block", "left")
-    return looked_up.selectExpr(*urls.columns, f"canonical_url IS NOT NULL AND coalesce({all_set}, false) AS possible")
-
-
 def _ruling(rules: Sequence[Rule]) -> Column:
     """The ``rule`` and ``verdict`` that hold for the columns ``host`` and ``path``; null if no rule fits."""
     fitting = []

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from duskline.frames import local_frame
-from duskline.llm.url_filter import Rule, canonical_url, judge_urls, probe
+from duskline.llm.url_filter import Rule, canonical_url, judge_urls
 from tests.support import assert_same_rows, rows_of
 
 RULES = [
@@ -63,13 +63,6 @@ def test_false_positives_are_removed_even_from_a_full_filter(spark, max_blocks):
     assert_same_rows(judge_urls(pages, block_list, max_blocks=max_blocks)["page_id", "verdict"], expected)
 
 
-def test_the_filter_passes_all_listed_urls_and_few_others(spark):
-    urls = spark.range(120_000).selectExpr("id", "'site.test/' || id AS canonical_url")
-    passed = probe(urls, urls.where("id < 20000")).where("possible")
-    assert passed.where("id < 20000").count() == 20_000
-    assert passed.where("id >= 20000").count() < 300
-
-
 def test_empty_tables_and_a_plan_without_python(spark):
     some, none = pages_of(spark, ["http://site.test/"]), pages_of(spark, [])
     assert judge_urls(none, some, RULES).count() == 0
