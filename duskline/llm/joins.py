@@ -40,7 +40,7 @@ def unused_name(frame: DataFrame, name: str) -> str:
 
 
 def _filtered(documents: DataFrame, keys: DataFrame, how: str, max_broadcast: int) -> DataFrame:
-    """Few keys are broadcast. More go into a Bloom filter of their ids, and only the texts that pass it are shuffled."""
+    """Few keys are broadcast. More go into a Bloom filter of their ids, and only texts that pass it are shuffled."""
     name, possible = unused_name(documents, "row_key"), unused_name(documents, "possible")
     listed = checkpoint(keys.select(F.col("row_key").alias(name)))
     if listed.count() <= max_broadcast:
