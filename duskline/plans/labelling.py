@@ -13,16 +13,18 @@ from duskline.frames import local_frame
 from duskline.functions.statistics import SEED
 from duskline.operators.cleaning import fit_cleaning
 from duskline.operators.pca import fit_pca
-from duskline.operators.points import PointCloud, with_derived
+from duskline.operators.points import with_derived
 from duskline.operators.recipe import Recipe
 from duskline.plans.clustering import MODEL_TABLES, Model, fit_models, read_model
 from duskline.plans.prepare import write_feature_matrix
 from duskline.plans.runs import Run, load_run, save_run, with_incidents
-from duskline.session import checkpoint, concurrently, new_folder
+from duskline.session import concurrently, new_folder
 from duskline.sources.sinks import write_parquet
 from duskline.sources.tables import conform
 
-_LABEL_SCHEMA = "kmeans_cluster int, distance double, gmm_cluster int, confidence double, ward_cluster int"
+_LABEL_SCHEMA = (
+    "pc1 double, pc2 double, kmeans_cluster int, distance double, gmm_cluster int, confidence double, ward_cluster int"
+)
 
 
 def save_labelling_run(incidents: DataFrame, k: int, run_dir: str, seed: int = SEED) -> None:
@@ -34,9 +36,10 @@ def save_labelling_run(incidents: DataFrame, k: int, run_dir: str, seed: int = S
     matrix = write_feature_matrix(rules.apply(incidents), rules, new_folder(spark, "features"))
     scaled = matrix.cloud()
     pca = fit_pca(scaled)
-    scores = PointCloud(checkpoint(scaled.points.withColumn("features", pca.scores(pca.n_kept))), pca.n_kept)
+    scores = pca.reduce(scaled)
     models, tables = fit_models(scores, k, seed)
-    fitted = _with_labels(scores.points, models).withColumn("cluster", F.col("kmeans_cluster"))
+    labelled = scores.with_columns(lambda vectors: _labels(vectors, models), _LABEL_SCHEMA)
+    fitted = labelled.drop("features").withColumn("cluster", F.col("kmeans_cluster"))
     figures = local_frame(
         spark,
         [(rules.gaps.n_rows, rules.n_kept, scaled.dims, pca.n_kept, k, "k-Means")],
@@ -60,7 +63,11 @@ def load_labeller(spark: SparkSession, run_dir: str) -> Callable[[DataFrame], Da
         run.components,
         lambda: {name: read_model(run.tables, name) for name in MODEL_TABLES},
     )
-    return lambda raw: _with_labels(recipe.apply(raw).withColumn("features", pca.scores(pca.n_kept)), models)
+
+    def label(vectors: np.ndarray) -> list[np.ndarray]:
+        return _labels(pca.kept_scores(vectors), models)
+
+    return lambda raw: with_derived(recipe.apply(raw), label, _LABEL_SCHEMA)
 
 
 def write_labels(incidents: DataFrame, run_dir: str, output_dir: str) -> DataFrame:
@@ -68,18 +75,15 @@ def write_labels(incidents: DataFrame, run_dir: str, output_dir: str) -> DataFra
     return write_parquet(load_labeller(incidents.sparkSession, run_dir)(incidents), f"{output_dir}/labels")
 
 
-def _with_labels(scores: DataFrame, models: Mapping[str, Model]) -> DataFrame:
+def _labels(scores: np.ndarray, models: Mapping[str, Model]) -> list[np.ndarray]:
     centres, mixture, hierarchy = (models[name] for name in MODEL_TABLES)
-
-    def label(vectors: np.ndarray) -> list[np.ndarray]:
-        nearest, (posteriors, _) = centres.label(vectors), mixture.posteriors(vectors)
-        return [
-            nearest.astype(np.int32),
-            paired_distances(vectors, centres.sites[nearest]),
-            mixture.clusters[posteriors.argmax(axis=0)].astype(np.int32),
-            posteriors.max(axis=0),
-            hierarchy.label(vectors).astype(np.int32),
-        ]
-
-    placed = scores.selectExpr("*", "get(features, 0) AS pc1", "coalesce(get(features, 1), 0D) AS pc2")
-    return with_derived(placed, label, _LABEL_SCHEMA)
+    nearest, (posteriors, _) = centres.label(scores), mixture.posteriors(scores)
+    return [
+        scores[:, 0],
+        scores[:, 1] if scores.shape[1] > 1 else np.zeros(len(scores)),
+        nearest.astype(np.int32),
+        paired_distances(scores, centres.sites[nearest]),
+        mixture.clusters[posteriors.argmax(axis=0)].astype(np.int32),
+        posteriors.max(axis=0),
+        hierarchy.label(scores).astype(np.int32),
+    ]
